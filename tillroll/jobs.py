@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import monthly
+from tillroll.plans import monthly, profiles, rfm
+from tillroll.session import durable
 from tillroll.sources.sinks import publish_table
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_customer_profiles, read_invoice_lines
 
 
 # ---------------------------------------------------------------- monthly metrics
@@ -63,3 +64,106 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.approx_monthly_active_customers(read_invoice_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- RFM segmentation
+
+def _home_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_features(read_invoice_lines(spark, tables_dir))
+
+
+def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.customer_recency(read_invoice_lines(spark, tables_dir))
+
+
+def customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.customer_frequency(read_invoice_lines(spark, tables_dir))
+
+
+def customer_monetary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.customer_monetary(read_invoice_lines(spark, tables_dir))
+
+
+def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _home_features(spark, tables_dir)
+
+
+def rfm_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_by_market(read_invoice_lines(spark, tables_dir))
+
+
+def recency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.recency_histogram(_home_features(spark, tables_dir))
+
+
+def frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.frequency_histogram(_home_features(spark, tables_dir))
+
+
+def monetary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.monetary_histogram(_home_features(spark, tables_dir))
+
+
+def recency_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.recency_elbow(_home_features(spark, tables_dir))
+
+
+def rfm_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_tiers(durable(_home_features(spark, tables_dir)))
+
+
+def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment home-market customers and publish the segment table and its reports.
+
+    Besides ``customer_segments`` it publishes the recency elbow curve
+    (``recency_elbow``), per-tier summaries (``rfm_tier_profiles``) and the
+    per-score profile (``score_profile``) of the fresh segmentation.
+    """
+    features = durable(_home_features(spark, tables_dir))
+    publish_table(spark, rfm.recency_elbow(features), "recency_elbow")
+    segments = durable(rfm.customer_segmentation(features))
+    publish_table(spark, rfm.tier_profiles(segments), "rfm_tier_profiles")
+    publish_table(spark, rfm.score_profile(segments), "score_profile")
+    return publish_table(spark, segments, "customer_segments")
+
+
+# ---------------------------------------------------------------- stored profiles
+
+def order_segments_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.order_segments_by_revenue(read_customer_profiles(spark, tables_dir))
+
+
+def rfm_tier_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.rfm_tier_profiles(read_customer_profiles(spark, tables_dir))
+
+
+def score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.score_profile(read_customer_profiles(spark, tables_dir))
+
+
+def score_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.score_segments(read_customer_profiles(spark, tables_dir))
+
+
+def one_hot_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.one_hot_segments(read_customer_profiles(spark, tables_dir))
+
+
+def approx_tier_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.approx_tier_quartiles(read_customer_profiles(spark, tables_dir))
+
+
+def refresh_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a fresh segmentation into the stored profiles; publish ``customer_profiles``.
+
+    The fresh segmentation is made durable first, so the tiers are fitted once
+    and the written table does not re-run the fit.
+    """
+    fresh = durable(profiles.fresh_profiles(durable(_home_features(spark, tables_dir))))
+    merged = profiles.upsert_profiles(read_customer_profiles(spark, tables_dir), fresh)
+    return publish_table(spark, merged, "customer_profiles")
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.segment_migration(durable(_home_features(spark, tables_dir)),
+                                      read_customer_profiles(spark, tables_dir))

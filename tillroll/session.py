@@ -6,7 +6,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (all timestamps are zone-less),
 # adaptive execution for partition coalescing and skew splitting.
@@ -55,6 +55,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return fallback
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for customer-level tables that several later passes read: the line
+    scan behind them runs once, and a lost executor re-reads the checkpoint
+    instead of rescanning the lines.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(base: str, name: str) -> str:
     """A fresh folder for one run's output, never reused across runs."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
