@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import monthly, profiles, rfm
+from tillroll.plans import monthly, next_purchase, profiles, rfm
 from tillroll.session import durable
 from tillroll.sources.sinks import publish_table
 from tillroll.sources.tables import read_customer_profiles, read_invoice_lines
@@ -167,3 +167,52 @@ def refresh_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.segment_migration(durable(_home_features(spark, tables_dir)),
                                       read_customer_profiles(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- next purchase
+
+def next_purchase_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.next_purchase_days(read_invoice_lines(spark, tables_dir))
+
+
+def next_purchase_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.next_purchase_class(next_purchase_days(spark, tables_dir))
+
+
+def purchase_day_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.purchase_day_lags(read_invoice_lines(spark, tables_dir))
+
+
+def purchase_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.purchase_gap_stats(purchase_day_lags(spark, tables_dir))
+
+
+def purchase_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.purchase_cadence(purchase_day_lags(spark, tables_dir))
+
+
+def next_purchase_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_invoice_lines(spark, tables_dir)
+    features = next_purchase.history_features(lines)
+    cadence = next_purchase.purchase_cadence(next_purchase.purchase_day_lags(lines))
+    classes = next_purchase.next_purchase_class(next_purchase.next_purchase_days(lines))
+    return next_purchase.next_purchase_dataset(features, cadence, classes)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.customer_split(next_purchase_days(spark, tables_dir))
+
+
+def _baseline_inputs(spark: SparkSession, tables_dir: str):
+    lines = read_invoice_lines(spark, tables_dir)
+    cadence = next_purchase.purchase_cadence(next_purchase.purchase_day_lags(lines))
+    classes = next_purchase.next_purchase_class(next_purchase.next_purchase_days(lines))
+    return cadence, classes
+
+
+def baseline_next_purchase_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.baseline_accuracy(*_baseline_inputs(spark, tables_dir))
+
+
+def baseline_next_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.baseline_report(*_baseline_inputs(spark, tables_dir))
