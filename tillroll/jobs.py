@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import monthly, next_purchase, profiles, rfm
+from tillroll.operators.models import save_model
+from tillroll.plans import ltv, monthly, next_purchase, profiles, rfm
 from tillroll.session import durable
-from tillroll.sources.sinks import publish_table
+from tillroll.sources.sinks import output_base, publish_table
 from tillroll.sources.tables import read_customer_profiles, read_invoice_lines
 
 
@@ -216,3 +217,93 @@ def baseline_next_purchase_accuracy(spark: SparkSession, tables_dir: str) -> Dat
 
 def baseline_next_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_purchase.baseline_report(*_baseline_inputs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- lifetime value
+
+def _ltv_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_base(read_invoice_lines(spark, tables_dir))
+
+
+def future_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.future_revenue(read_invoice_lines(spark, tables_dir))
+
+
+def future_revenue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.future_revenue_histogram(_ltv_base(spark, tables_dir))
+
+
+def ltv_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_dataset(_ltv_base(spark, tables_dir))
+
+
+def ltv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_by_segment(ltv_dataset(spark, tables_dir))
+
+
+def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.trim_outliers(_ltv_base(spark, tables_dir)).select("customer_id", "future_revenue")
+
+
+def ltv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value tiers of the trimmed customers; publishes ``ltv_tier_summary`` too."""
+    trimmed = durable(trim_outliers(spark, tables_dir))
+    tiered = durable(ltv.ltv_tiers(trimmed))
+    publish_table(spark, ltv.ltv_tier_summary(tiered), "ltv_tier_summary")
+    return tiered
+
+
+def ltv_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_feature_correlations(ltv.trim_outliers(_ltv_base(spark, tables_dir)))
+
+
+def _ltv_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return durable(ltv.model_table(durable(ltv_dataset(spark, tables_dir))))
+
+
+def label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.label_correlations(_ltv_model_table(spark, tables_dir))
+
+
+def approx_future_revenue_p99(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.approx_future_revenue_p99(_ltv_base(spark, tables_dir))
+
+
+def _fit_ltv_model(spark: SparkSession, tables_dir: str):
+    table = _ltv_model_table(spark, tables_dir)
+    result = ltv.lifetime_value_prediction(table)
+    publish_table(spark, ltv.label_correlations(table), "ltv_label_correlations")
+    return result
+
+
+def lifetime_value_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the value-tier classifier, publish its metrics and predictions, save the model.
+
+    Published tables: ``ltv_label_correlations``, ``ltv_accuracy`` (per split),
+    ``ltv_report`` (per tier, test split) and ``ltv_predictions``; the model
+    goes to ``<output base>/models/ltv_model/<run>``.
+    """
+    result = _fit_ltv_model(spark, tables_dir)
+    publish_table(spark, result.accuracy, "ltv_accuracy")
+    publish_table(spark, result.report, "ltv_report")
+    save_model(result.model, output_base(spark), "models/ltv_model")
+    return publish_table(spark, result.predictions.select(
+        "customer_id", "split", "ltv_cluster", "predicted_cluster"), "ltv_predictions")
+
+
+def score_current_customers_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the value-tier model, then rank today's customers by predicted tier."""
+    model = _fit_ltv_model(spark, tables_dir).model
+    lines = read_invoice_lines(spark, tables_dir)
+    return publish_table(spark, ltv.score_current_customers(lines, model), "ltv_current_scores")
+
+
+def next_purchase_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the next-purchase classifier; publish accuracy and predictions, save the model."""
+    dataset = durable(next_purchase_dataset(spark, tables_dir))
+    result = next_purchase.next_purchase_prediction(dataset)
+    publish_table(spark, result.accuracy, "next_purchase_accuracy")
+    save_model(result.model, output_base(spark), "models/next_purchase_model")
+    return publish_table(spark, result.predictions.select(
+        "customer_id", "split", "next_purchase_class", "predicted_class"),
+        "next_purchase_predictions")

@@ -20,6 +20,7 @@ from tillroll.functions.columns import (HIGH_VALUE, HOME_MARKET, LOW_VALUE, MID_
                                         gap_class, in_window, is_market, whole_days)
 from tillroll.operators.encoding import one_hot
 from tillroll.operators.evaluation import accuracy, classification_report
+from tillroll.operators.models import HoldoutResult, holdout_fit
 from tillroll.operators.split import train_test_split
 from tillroll.plans import rfm
 
@@ -246,3 +247,14 @@ SELECT customer_id,
 FROM (SELECT DISTINCT customer_id FROM invoice_lines
       WHERE {_HOME} AND invoice_ts >= '2011-03-01' AND invoice_ts < '2011-09-01')
 """
+
+
+def next_purchase_prediction(dataset: DataFrame, test_size: float = TEST_SIZE,
+                             seed: int = SPLIT_SEED) -> HoldoutResult:
+    """Boosted trees with default settings predicting the next-purchase class.
+
+    Features are the dataset's RFM, tier, segment and cadence columns
+    (customer id included); the gap in days and any horizon value are not.
+    """
+    return holdout_fit(dataset, "customer_id", FEATURE_COLUMNS, "next_purchase_class",
+                       "predicted_class", test_size, seed)

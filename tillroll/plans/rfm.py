@@ -42,7 +42,7 @@ def customer_lines(lines: DataFrame, market: str | None = HOME_MARKET,
     return lines.filter(cond)
 
 
-def _with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``recency``: whole days from last purchase to the latest one (per ``by``).
 
     The customer table is materialised first, so the anchor aggregate reads
@@ -71,14 +71,14 @@ def rfm_features(lines: DataFrame, market: str | None = HOME_MARKET,
                  start: str | None = None, end: str | None = None) -> DataFrame:
     """One row per customer: last purchase, recency, frequency (lines) and net revenue."""
     customers = customer_aggregate(lines, market, start, end)
-    return _with_recency(customers).select(
+    return with_recency(customers).select(
         "customer_id", "last_purchase_ts", "recency", "frequency", "revenue")
 
 
 def customer_recency(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
     customers = customer_lines(lines, market).groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_purchase_ts"))
-    return _with_recency(customers).select("customer_id", "last_purchase_ts", "recency")
+    return with_recency(customers).select("customer_id", "last_purchase_ts", "recency")
 
 
 def customer_frequency(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
@@ -101,7 +101,7 @@ def rfm_by_market(lines: DataFrame) -> DataFrame:
         F.max("invoice_ts").alias("last_purchase_ts"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(line_revenue()).alias("revenue"))
-    return _with_recency(customers, ["country"]).select(
+    return with_recency(customers, ["country"]).select(
         "country", "customer_id", "recency", "frequency", "revenue")
 
 
