@@ -10,13 +10,18 @@ whose purpose is to produce a table also publish it (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.models import save_model
+from tillroll.plans import feed as feed_plan
 from tillroll.plans import ltv, monthly, next_purchase, profiles, rfm
 from tillroll.session import durable
 from tillroll.sources.sinks import output_base, publish_table
-from tillroll.sources.tables import read_customer_profiles, read_invoice_lines
+from tillroll.sources.csv_feed import rejected_lines, typed_lines
+from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profiles,
+                                     read_feed_loads, read_invoice_feed, read_invoice_lines)
 
 
 # ---------------------------------------------------------------- monthly metrics
@@ -307,3 +312,78 @@ def next_purchase_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(spark, result.predictions.select(
         "customer_id", "split", "next_purchase_class", "predicted_class"),
         "next_purchase_predictions")
+
+
+# ---------------------------------------------------------------- export feed loading
+
+def _feed_inputs(spark: SparkSession, tables_dir: str):
+    return (read_invoice_lines(spark, tables_dir), read_feed_loads(spark, tables_dir),
+            read_invoice_feed(spark, tables_dir))
+
+
+def _run_id() -> str:
+    return "load-" + uuid.uuid4().hex[:12]
+
+
+def ingest_invoice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the delivered files; publish quarantine, appended lines and the load log.
+
+    Published tables: ``feed_quarantine`` (rejected lines with reasons),
+    ``invoice_lines_appended`` (parsed lines whose key the invoice-line table
+    lacked -- empty on a rerun) and ``feed_loads`` (the log plus one 'loaded'
+    attempt per file that received rows).  Returns every parsed line.
+    """
+    lines, loads, feed = _feed_inputs(spark, tables_dir)
+    parsed = durable(feed_plan.parse_feed(feed))
+    typed = typed_lines(parsed).select(*INVOICE_LINE_COLUMNS)
+    publish_table(spark, rejected_lines(parsed), "feed_quarantine")
+    appended = durable(feed_plan.insert_new_lines(
+        lines.join(typed.select("file_name").distinct(), "file_name", "left_semi"), typed))
+    publish_table(spark, appended, "invoice_lines_appended")
+    entries = feed_plan.load_log_entries(appended, loads, appended.select("file_name"), _run_id())
+    publish_table(spark, loads.unionByName(entries), "feed_loads")
+    return typed
+
+
+def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.quarantine_feed_rows(read_invoice_feed(spark, tables_dir))
+
+
+def restart_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload pending files whole; publish the table, the extended log and the quarantine."""
+    lines, loads, feed = _feed_inputs(spark, tables_dir)
+    pending = durable(feed_plan.pending_files(feed, loads))
+    pending_feed = feed.join(pending.select("file_name"), "file_name", "left_semi")
+    parsed = durable(feed_plan.parse_feed(pending_feed))
+    reloaded = typed_lines(parsed).select(*INVOICE_LINE_COLUMNS)
+    kept = lines.join(pending.select("file_name"), "file_name", "left_anti")
+    table = publish_table(spark, kept.select(*INVOICE_LINE_COLUMNS).unionByName(reloaded),
+                          "invoice_lines")
+    publish_table(spark, rejected_lines(parsed), "feed_quarantine")
+    entries = feed_plan.load_log_entries(reloaded, loads, pending, _run_id())
+    publish_table(spark, loads.unionByName(entries), "feed_loads")
+    return table
+
+
+def upsert_feed_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the parsed feed into the invoice lines; publish ``invoice_lines``."""
+    lines, _, feed = _feed_inputs(spark, tables_dir)
+    return publish_table(spark, feed_plan.upsert_feed_into_lines(lines, feed), "invoice_lines")
+
+
+def dedupe_double_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.dedupe_double_loaded_files(read_invoice_lines(spark, tables_dir))
+
+
+def feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, loads, feed = _feed_inputs(spark, tables_dir)
+    return feed_plan.feed_backlog(feed, loads, lines)
+
+
+def reconcile_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.reconcile_loaded_files(read_feed_loads(spark, tables_dir),
+                                            read_invoice_lines(spark, tables_dir))
+
+
+def late_lines_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.late_lines_by_delivery(read_invoice_lines(spark, tables_dir))

@@ -50,3 +50,11 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str,
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
+
+
+def append_to_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path`` (created if missing); never deletes."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
