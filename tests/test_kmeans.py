@@ -64,3 +64,14 @@ def test_assignment_ties_go_lower(spark):
     probe = spark.createDataFrame([(5.0,), (5.0000001,)], "x double")
     got = [r[0] for r in probe.select(fit.assign("x")).collect()]
     assert got == [0, 1]
+
+
+def test_bucket_summary_path_reaches_exact_fixed_point(spark, monkeypatch):
+    from tillroll.operators import kmeans
+    monkeypatch.setattr(kmeans, "SUMMARY_LIMIT", 10)
+    rnd = random.Random(7)
+    xs = [round(rnd.lognormvariate(5, 2) * rnd.choice([1, 1, 1, -1]), 2) for _ in range(400)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "id long, x double")
+    for fit in fit_kmeans_1d(df, [("x", 4), ("x", 3)]):
+        assert len(fit.centres) == fit.k
+        brute_check(xs, fit)

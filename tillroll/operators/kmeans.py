@@ -13,8 +13,16 @@ on a midpoint going to the lower centre.  That makes the final labelling a
 plain column expression with literal boundaries: no join, no UDF, and the
 cluster ids already ascend with the centres.
 
-Start centres are spread over the distinct values at quantiles
-``(2i + 1) / 2k`` (approximate quantiles, computed in a distributed sketch).
+Each iteration is a Spark job, so the centres are first brought close to
+their final place on a bounded summary of the data, as MLlib's k-means
+initialisation does with its candidate set: the distinct values themselves
+when there are at most ``SUMMARY_LIMIT`` of them, else weighted buckets on
+a sign-preserving log scale (a few thousand at most, whatever the data
+size).  Lloyd's algorithm runs on that summary in the driver, starting from
+the summary points at quantiles ``(2i + 1) / 2k``; the exact Spark
+iterations then continue from its centres until a fixed point, usually
+after one or two passes.
+
 A cluster that empties is re-seeded at the farthest member of the cluster
 with the largest squared error, so a result always has ``min(k, d)``
 non-empty clusters for ``d`` distinct values.  Iteration stops at a fixed
@@ -26,12 +34,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ITER = 300
-QUANTILE_ACCURACY = 100_000
+# Distinct values per feature summarised exactly; above this, log buckets.
+SUMMARY_LIMIT = 20_000
+# Bucket width on the asinh scale: about 1% relative resolution for large values.
+BUCKET_WIDTH = 0.01
 
 
 @dataclass(frozen=True)
@@ -75,27 +87,61 @@ def reduce_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
             .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def _initial_centres(reduced: DataFrame, problems: Sequence[tuple[str, int]]) -> list[list[float]]:
-    features = sorted({f for f, _ in problems})
-    aggs = [F.count(F.when(F.col("feature") == f, 1)).alias(f"d{i}") for i, f in enumerate(features)]
-    for p, (f, k) in enumerate(problems):
-        probs = [(2 * i + 1) / (2.0 * k) for i in range(k)]
-        aggs.append(F.percentile_approx(F.when(F.col("feature") == f, F.col("value")),
-                                        probs, QUANTILE_ACCURACY).alias(f"q{p}"))
-    row = reduced.agg(*aggs).collect()[0]
-    distinct = {f: row[f"d{i}"] for i, f in enumerate(features)}
-    starts: list[list[float]] = []
-    small: dict[str, list[float]] = {}
-    for p, (f, k) in enumerate(problems):
-        if distinct[f] <= k:
-            if f not in small:
-                # At most k distinct values: every value is its own centre.
-                small[f] = sorted(r.value for r in reduced.filter(F.col("feature") == f)
-                                  .select("value").collect())
-            starts.append(list(small[f]))
-        else:
-            starts.append(sorted(set(row[f"q{p}"] or [])))
-    return starts, distinct
+def _summaries(reduced: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
+    """Per feature: the number of distinct values and a bounded weighted summary.
+
+    The summary is ``(points, weights)`` -- the distinct values when there are
+    at most ``SUMMARY_LIMIT``, else the weighted means of log-scale buckets.
+    """
+    counts = {r.feature: r.d for r in reduced.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("d")).collect()}
+    distinct = {f: int(counts.get(f, 0)) for f in features}
+    small = [f for f in features if 0 < distinct[f] <= SUMMARY_LIMIT]
+    large = [f for f in features if distinct[f] > SUMMARY_LIMIT]
+    out: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    if small:
+        rows = reduced.filter(F.col("feature").isin(small)).collect()
+        for f in small:
+            pts = sorted((r.value, r.weight) for r in rows if r.feature == f)
+            out[f] = (np.array([p for p, _ in pts]), np.array([w for _, w in pts], dtype=float))
+    if large:
+        v, w = F.col("value"), F.col("weight")
+        bucket = F.floor(F.asinh(v) / F.lit(BUCKET_WIDTH))
+        rows = (reduced.filter(F.col("feature").isin(large))
+                .groupBy("feature", bucket.alias("b"))
+                .agg(F.sum(w).alias("n"), F.sum(v * w).alias("s")).collect())
+        for f in large:
+            pts = sorted((r.s / r.n, float(r.n)) for r in rows if r.feature == f)
+            out[f] = (np.array([p for p, _ in pts]), np.array([n for _, n in pts]))
+    return distinct, out
+
+
+def _local_lloyd(points: np.ndarray, weights: np.ndarray, k: int,
+                 max_iter: int = 1000) -> list[float]:
+    """Weighted 1-D Lloyd iterations on a small sorted summary, in the driver."""
+    n = len(points)
+    target = min(k, n)
+    if target == 0:
+        return []
+    ranks = [min(n - 1, int((2 * i + 1) * n / (2 * target))) for i in range(target)]
+    centres = sorted(set(float(points[r]) for r in ranks))
+    for _ in range(max_iter):
+        bounds = [(centres[i] + centres[i + 1]) / 2.0 for i in range(len(centres) - 1)]
+        label = np.searchsorted(np.array(bounds), points, side="left")
+        st = {}
+        for c in range(len(centres)):
+            m = label == c
+            if m.any():
+                pw, ww = points[m], weights[m]
+                tot = float(ww.sum())
+                mean = float((pw * ww).sum() / tot)
+                st[c] = (tot, mean * tot, float((ww * (pw - mean) ** 2).sum()),
+                         float(pw.min()), float(pw.max()))
+        new = _update(centres, st, target)
+        if _same(new, centres):
+            return new
+        centres = new
+    return centres
 
 
 def _labelled(reduced: DataFrame, problems, centres, active) -> DataFrame:
@@ -163,24 +209,31 @@ def fit_kmeans_1d(df: DataFrame, problems: Sequence[tuple[str, int]],
     reduced = reduce_values(df, sorted({f for f, _ in problems})).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        centres, distinct = _initial_centres(reduced, problems)
+        distinct, summaries = _summaries(reduced, sorted({f for f, _ in problems}))
         target = [min(k, distinct[f]) for f, k in problems]
+        centres = [_local_lloyd(*summaries[f], k) if target[p] else []
+                   for p, (f, k) in enumerate(problems)]
         active = [p for p in range(len(problems)) if target[p] > 0]
         iterations = [0] * len(problems)
+        final: dict[int, dict] = {}
         for _ in range(max_iter):
             if not active:
                 break
             stats = _cluster_stats(reduced, problems, centres, active)
             still = []
             for p in active:
-                new = _update(centres[p], stats.get(p, {}), target[p])
+                st = stats.get(p, {})
+                new = _update(centres[p], st, target[p])
                 iterations[p] += 1
-                if not _same(new, centres[p]):
+                if _same(new, centres[p]) and len(st) == len(centres[p]):
+                    final[p] = st  # a fixed point: these are its statistics
+                else:
                     still.append(p)
-                centres[p] = new
+                    centres[p] = new
             active = still
-        fitted = [p for p in range(len(problems)) if centres[p]]
-        final = _cluster_stats(reduced, problems, centres, fitted) if fitted else {}
+        unfinished = [p for p in range(len(problems)) if centres[p] and p not in final]
+        if unfinished:
+            final.update(_cluster_stats(reduced, problems, centres, unfinished))
         out = []
         for p, (f, k) in enumerate(problems):
             st = final.get(p, {})
