@@ -223,3 +223,8 @@ def append_feed_to_table(spark, feed: DataFrame, target_path: str) -> int:
     if count:
         append_to_table(new_rows, target_path)
     return count
+
+
+def load_export_csv(files: DataFrame) -> DataFrame:
+    """Typed invoice lines from export files read with ``read_export_files``."""
+    return ingest_invoice_feed(files)
