@@ -36,7 +36,7 @@ def ref_timestamp(s):
 
 
 def ref_parse(text):
-    """Brute-force reference: Python's csv module and plain checks, first failure wins."""
+    """Brute-force parser: Python's csv module and plain checks, first failure wins."""
     f = next(csv.reader([text])) if text else [""]
     if len(f) != 8:
         return "field_count", None

@@ -5,7 +5,7 @@ counts, money).  For one column, Lloyd's algorithm needs only the distinct
 values and their multiplicities, so the input is first reduced to
 ``(feature, value, weight)`` rows and persisted; each iteration is then a
 single aggregate over that small table that returns ``k`` sums per problem to
-the driver.  Several problems -- the three RFM features, or every ``k`` of an
+the Spark driver.  Several problems -- the three RFM features, or every ``k`` of an
 elbow sweep -- are solved in the same passes.
 
 Assignment uses the midpoints between adjacent sorted centres, with a value
@@ -18,7 +18,7 @@ their final place on a bounded summary of the data, as MLlib's k-means
 initialisation does with its candidate set: the distinct values themselves
 when there are at most ``SUMMARY_LIMIT`` of them, else weighted buckets on
 a sign-preserving log scale (a few thousand at most, whatever the data
-size).  Lloyd's algorithm runs on that summary in the driver, starting from
+size).  Lloyd's algorithm runs on that summary in the Spark driver, starting from
 the summary points at quantiles ``(2i + 1) / 2k``; the exact Spark
 iterations then continue from its centres until a fixed point, usually
 after one or two passes.
@@ -118,7 +118,7 @@ def _summaries(reduced: DataFrame, features: Sequence[str]) -> tuple[dict, dict]
 
 def _local_lloyd(points: np.ndarray, weights: np.ndarray, k: int,
                  max_iter: int = 1000) -> list[float]:
-    """Weighted 1-D Lloyd iterations on a small sorted summary, in the driver."""
+    """Weighted 1-D Lloyd iterations on a small sorted summary, in the Spark driver."""
     n = len(points)
     target = min(k, n)
     if target == 0:

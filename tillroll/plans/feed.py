@@ -71,11 +71,29 @@ def insert_new_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     return parsed.join(lines.select(*KEY).distinct(), KEY, "left_anti")
 
 
+def _split_by_files(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the listed files, and all other rows.
+
+    Both are joins on ``file_name`` with a per-file table; when that table is
+    small, adaptive execution broadcasts it and the bulk of ``lines`` is
+    neither shuffled nor rewritten.
+    """
+    names = files.select("file_name").distinct()
+    return (lines.join(names, "file_name", "left_semi"),
+            lines.join(names, "file_name", "left_anti"))
+
+
 def upsert_feed_into_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """Parsed feed lines replace every row of their key; other rows stay as they are."""
+    """Parsed feed lines replace every row of their key; other rows stay as they are.
+
+    Only rows of the feed's files are shuffled by line key; rows of other
+    files pass straight through.
+    """
     parsed = ingest_invoice_feed(feed)
-    kept = lines.join(parsed.select(*KEY), KEY, "left_anti")
-    return kept.select(*INVOICE_LINE_COLUMNS).unionByName(parsed)
+    touched, untouched = _split_by_files(lines, parsed)
+    kept = touched.join(parsed.select(*KEY), KEY, "left_anti")
+    return (untouched.select(*INVOICE_LINE_COLUMNS)
+            .unionByName(kept.select(*INVOICE_LINE_COLUMNS)).unionByName(parsed))
 
 
 def restart_interrupted_loads(lines: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame:
@@ -105,8 +123,17 @@ def load_log_entries(parsed: DataFrame, loads: DataFrame, files: DataFrame,
 
 
 def dedupe_double_loaded_files(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); rows sharing a key are identical copies."""
-    return lines.dropDuplicates(KEY).select(*INVOICE_LINE_COLUMNS)
+    """One row per (file_name, line_no); rows sharing a key are identical copies.
+
+    A key-only pass (two columns, combined map-side) finds the files holding
+    repeated keys; only those files' rows are shuffled to drop the copies.
+    Repeated lines with different ``line_no`` are real lines and stay.
+    """
+    repeated = (lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("file_name").distinct())
+    touched, untouched = _split_by_files(lines, repeated)
+    return (untouched.select(*INVOICE_LINE_COLUMNS)
+            .unionByName(touched.dropDuplicates(KEY).select(*INVOICE_LINE_COLUMNS)))
 
 
 def feed_backlog(feed: DataFrame, loads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -151,7 +178,7 @@ def late_lines_by_delivery(lines: DataFrame) -> DataFrame:
         F.max(days_late).cast("int").alias("max_days_late"))
 
 
-# Reference SQL, used by the tests as oracles.
+# The same queries in SQL (DuckDB dialect), used by the tests as oracles.
 DEDUPE_DOUBLE_LOADED_FILES_SQL = """
 SELECT DISTINCT ON (file_name, line_no) invoice_no, stock_code, description, quantity, invoice_ts,
        unit_price, customer_id, country, file_name, line_no, received_at

@@ -136,7 +136,7 @@ def label_correlations(table: DataFrame, label: str = "ltv_cluster") -> DataFram
     return cors.withColumn("rank", rank.cast("int"))
 
 
-# Reference SQL over ``invoice_lines``, used by the tests as oracles.
+# The same queries in SQL (DuckDB dialect) over ``invoice_lines``, used by the tests as oracles.
 _HOME = "country = 'United Kingdom' AND customer_id IS NOT NULL"
 
 FUTURE_REVENUE_SQL = f"""

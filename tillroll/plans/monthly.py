@@ -178,7 +178,7 @@ def approx_monthly_active_customers(lines: DataFrame, market: str = HOME_MARKET,
             .agg(F.approx_count_distinct("customer_id", rsd).alias("active_customers_est")))
 
 
-# Reference SQL over the table ``invoice_lines``, used by the tests as an oracle.
+# The same queries in SQL (DuckDB dialect) over ``invoice_lines``, used by the tests as oracles.
 MONTHLY_REVENUE_SQL = """
 SELECT CAST(year(invoice_ts) * 100 + month(invoice_ts) AS INTEGER) AS year_month,
        SUM(quantity * unit_price) AS revenue

@@ -146,7 +146,7 @@ def baseline_report(cadence: DataFrame, classes: DataFrame) -> DataFrame:
     return classification_report(baseline_predictions(cadence, classes), "actual", "predicted")
 
 
-# Reference SQL over ``invoice_lines``, used by the tests as oracles.
+# The same queries in SQL (DuckDB dialect) over ``invoice_lines``, used by the tests as oracles.
 _HOME = "country = 'United Kingdom' AND customer_id IS NOT NULL"
 
 NEXT_PURCHASE_DAYS_SQL = f"""

@@ -175,7 +175,7 @@ def recency_elbow(features: DataFrame, ks: Sequence[int] = range(1, 10),
     """Elbow curve data: a clustering of recency for each k with its squared error.
 
     Only the fitted centres (at most ``sum(ks)`` numbers) come back to the
-    driver; they form the small result table.
+    Spark driver; they form the small result table.
     """
     return elbow_table(features.sparkSession, elbow(features, "recency", ks, max_iter))
 
@@ -198,7 +198,7 @@ def score_profile(segments: DataFrame) -> DataFrame:
         F.avg("revenue").alias("mean_revenue"), F.count(F.lit(1)).alias("customers"))
 
 
-# Reference SQL over ``invoice_lines``, used by the tests as oracles.
+# The same queries in SQL (DuckDB dialect) over ``invoice_lines``, used by the tests as oracles.
 RFM_FEATURES_SQL = """
 WITH c AS (
   SELECT customer_id, MAX(invoice_ts) AS last_purchase_ts, COUNT(*) AS frequency,

@@ -84,7 +84,7 @@ def _flag_late(batch: DataFrame, progress: DataFrame, batch_id: int, lateness_da
                      F.greatest(running, F.col("_prev")).alias("_latest")))
     watermark = F.col("_latest") - F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     day_end = F.to_date("invoice_ts").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAYS")
-    return (batch.join(F.broadcast(marks), "received_at")
+    return (batch.join(marks, "received_at")
             .withColumn("late", F.coalesce(day_end <= watermark, F.lit(False))))
 
 
