@@ -25,22 +25,37 @@ def histogram(df: DataFrame, column: str, width: float, below: float | None = No
     return rows.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("customers"))
 
 
-def quantile(column: str | Column, q: float) -> Column:
-    """Exact quantile with linear interpolation between order statistics.
-
-    Holds a group's values in one task; use on customer-level tables.
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
+                    group: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per group.
+
+    Values are first counted per ``(group, value)`` -- a shuffle spread over the
+    values, so one large group is split across tasks -- and the quantiles are
+    taken over the distinct values with their counts as frequencies.  A
+    group's final task holds its distinct values only.  Returns the group
+    columns and ``_q``, an array of quantiles in the order of ``qs``.
     """
-    return F.percentile(column, q)
+    v = F.col(value).cast("double")
+    counted = (df.filter(v.isNotNull()).groupBy(*group, v.alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_w")))
+    q = F.expr(f"percentile(_v, array({', '.join(repr(float(x)) for x in qs)}), _w)")
+    return counted.groupBy(*group).agg(q.alias("_q")) if group else counted.agg(q.alias("_q"))
 
 
 def grouped_summary(df: DataFrame, group: str, value: str) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of ``value`` per ``group``."""
+    """count, mean, sample std, min, quartiles and max of ``value`` per ``group``.
+
+    Moments come from one partially aggregated pass; quartiles from
+    :func:`exact_quantiles`; the two small results are joined by group.
+    """
     v = F.col(value).cast("double")
-    return df.groupBy(group).agg(
+    moments = df.groupBy(group).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("q50"),
-        F.percentile(v, 0.75).alias("q75"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quarts = exact_quantiles(df, value, [0.25, 0.5, 0.75], [group])
+    return moments.join(quarts, group, "left").select(
+        group, "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+        F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 
 def _pearson(a: str, b: str) -> Column:

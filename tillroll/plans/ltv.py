@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import HOME_MARKET, in_window, is_market, line_revenue
 from tillroll.operators.kmeans import Clustering, fit_kmeans_1d
 from tillroll.operators.models import HoldoutResult, holdout_fit, predict
-from tillroll.operators.stats import correlation_matrix, correlations_with, grouped_summary, histogram
+from tillroll.operators.stats import (correlation_matrix, correlations_with, exact_quantiles,
+                                     grouped_summary, histogram)
 from tillroll.plans import rfm
 from tillroll.plans.next_purchase import segment_indicators
 
@@ -90,7 +91,7 @@ def trim_outliers(df: DataFrame, column: str = "future_revenue",
     The quantile is a one-row aggregate joined back as a broadcast.  If every
     value is equal, no row remains.
     """
-    cut = df.agg(F.percentile(column, q).alias("_cut"))
+    cut = exact_quantiles(df, column, [q]).select(F.col("_q")[0].alias("_cut"))
     return df.crossJoin(F.broadcast(cut)).filter(F.col(column) < F.col("_cut")).drop("_cut")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (HOME_MARKET, in_window, is_market, line_revenue,
                                         segment_label, whole_days)
+from tillroll.operators.joins import join_small
 from tillroll.operators.kmeans import Clustering, elbow, fit_kmeans_1d
 from tillroll.operators.stats import grouped_summary, histogram
 from tillroll.session import durable
@@ -51,7 +52,7 @@ def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     customers = durable(customers)
     if by:
         anchors = customers.groupBy(*by).agg(F.max("last_purchase_ts").alias("_anchor"))
-        joined = customers.join(anchors, on=list(by))
+        joined = join_small(customers, anchors, list(by))
     else:
         anchor = customers.agg(F.max("last_purchase_ts").alias("_anchor"))
         joined = customers.crossJoin(F.broadcast(anchor))
@@ -94,8 +95,8 @@ def customer_monetary(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
 def rfm_by_market(lines: DataFrame) -> DataFrame:
     """RFM per (market, customer), each market anchored at its own latest purchase.
 
-    The per-market anchor table has one row per market; adaptive execution
-    broadcasts it once its measured size is small.
+    The per-market anchor table has one row per market; it is broadcast after a
+    size check, so a market holding most customers is not one hot partition.
     """
     customers = customer_lines(lines, None).groupBy("country", "customer_id").agg(
         F.max("invoice_ts").alias("last_purchase_ts"),
