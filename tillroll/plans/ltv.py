@@ -21,7 +21,7 @@ from tillroll.operators.models import HoldoutResult, holdout_fit, predict
 from tillroll.operators.stats import (correlation_matrix, correlations_with, exact_quantiles,
                                      grouped_summary, histogram)
 from tillroll.plans import rfm
-from tillroll.plans.next_purchase import segment_indicators
+from tillroll.plans.next_purchase import segment_indicators, spanning_window
 
 HISTORY = ("2011-03-01", "2011-06-01")
 HORIZON = ("2011-06-01", "2011-12-01")
@@ -55,7 +55,8 @@ def ltv_base(lines: DataFrame, history: Sequence[str] = HISTORY,
     in_hist = in_window(ts, *history)
     in_hor = in_window(ts, *horizon)
     rev = line_revenue()
-    per = (lines.filter(is_market(market) & F.col("customer_id").isNotNull() & (in_hist | in_hor))
+    per = (lines.filter(is_market(market) & F.col("customer_id").isNotNull()
+                        & spanning_window(ts, history, horizon) & (in_hist | in_hor))
            .groupBy("customer_id").agg(
                F.max(F.when(in_hist, ts)).alias("last_purchase_ts"),
                F.count(F.when(in_hist, F.lit(1))).alias("frequency"),

@@ -36,6 +36,15 @@ FEATURE_COLUMNS = ["customer_id", "recency", "recency_cluster", "frequency", "fr
                    "day_diff_std"]
 
 
+def spanning_window(ts: F.Column, *windows: Sequence[str]) -> F.Column:
+    """One range from the earliest start to the latest end of ``windows``.
+
+    A plain range reaches the Parquet scan as two pushed comparisons, which
+    skip row groups by their min/max statistics.
+    """
+    return in_window(ts, min(w[0] for w in windows), max(w[1] for w in windows))
+
+
 def _home(lines: DataFrame, market: str) -> DataFrame:
     return lines.filter(is_market(market) & F.col("customer_id").isNotNull())
 
@@ -47,7 +56,7 @@ def next_purchase_days(lines: DataFrame, history: Sequence[str] = HISTORY,
     ts = F.col("invoice_ts")
     in_hist = in_window(ts, *history)
     in_hor = in_window(ts, *horizon)
-    scoped = _home(lines, market).filter(in_hist | in_hor)
+    scoped = _home(lines, market).filter(spanning_window(ts, history, horizon) & (in_hist | in_hor))
     per_customer = scoped.groupBy("customer_id").agg(
         F.max(F.when(in_hist, ts)).alias("last_purchase_ts"),
         F.min(F.when(in_hor, ts)).alias("next_purchase_ts"))
