@@ -38,13 +38,22 @@ def line_revenue(quantity: str | Column = "quantity",
     return col(quantity).cast("double") * col(unit_price).cast("double")
 
 
+def _second_of_day(t: Column) -> Column:
+    return (F.hour(t) * 3600 + F.minute(t) * 60).cast("decimal(12,6)") + \
+        F.extract(F.lit("SECOND"), t).cast("decimal(12,6)")
+
+
 def whole_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, rounded down.
+    """Whole 24-hour periods from ``start`` to ``end``, rounded down, as a bigint.
 
-    23:00 to 01:00 on the next day is 0 days.  Spans here are never negative;
-    ``timestamp_diff`` truncates towards zero.
+    23:00 to 01:00 on the next day is 0 days.  Computed on the zone-less
+    values themselves (calendar days plus the difference in time of day), so
+    the session time zone and its daylight-saving changes play no part.
     """
-    return F.timestamp_diff("DAY", col(start), col(end))
+    a, b = col(start), col(end)
+    seconds = (F.datediff(F.to_date(b), F.to_date(a)).cast("decimal(20,6)") * 86400
+               + _second_of_day(b) - _second_of_day(a))
+    return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 
 def calendar_days(start: str | Column, end: str | Column) -> Column:

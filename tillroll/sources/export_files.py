@@ -5,7 +5,8 @@ the same shape as the ``invoice_feed`` table, so the feed parser and every
 load step apply unchanged.  Files are read whole by Spark's binary file
 source (one task per file, files in parallel), decoded as ISO-8859-1 -- which
 maps every byte to one character, so re-encoding gives back the exact bytes
--- and split into lines; ``received_at`` is the file's modification time.
+-- and split into lines; ``received_at`` is the file's modification time,
+as UTC wall-clock time.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def read_export_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Da
     text = F.decode(F.col("content"), ENCODING)
     lines = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"),
+                        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("received_at"),
         F.posexplode(F.split(text, "\n")).alias("pos", "text"),
         F.size(F.split(text, "\n")).alias("_n"))
     # A final line end leaves one empty piece after it: not a line.
