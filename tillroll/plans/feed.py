@@ -137,17 +137,24 @@ def dedupe_double_loaded_files(lines: DataFrame) -> DataFrame:
 
 
 def feed_backlog(feed: DataFrame, loads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pending files with arrivals, data lines, last status and rows already present."""
-    pending = pending_files(feed, loads)
-    facts = feed.join(pending.select("file_name"), "file_name", "left_semi").groupBy("file_name").agg(
+    """Pending files with arrivals, data lines, last status and rows already present.
+
+    The feed and the load log are each aggregated once per file; the
+    invoice-line table is only counted for the pending files.
+    """
+    facts = feed.groupBy("file_name").agg(
         F.min("received_at").alias("first_received_at"),
         F.count_distinct("received_at").alias("copies"),
         F.count_distinct(F.when(F.col("line_no") > 1, F.col("line_no"))).alias("data_lines"))
+    last = last_attempts(loads)
+    pending = (facts.join(last, "file_name", "left")
+               .filter(F.col("last_status").isNull() | (F.col("last_status") != LOADED))
+               .withColumn("last_status", F.coalesce("last_status", F.lit("never"))))
     present = (lines.select("file_name").join(pending.select("file_name"), "file_name", "left_semi")
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_present")))
-    return (facts.join(pending, "file_name").join(present, "file_name", "left")
-            .select("file_name", "first_received_at", "copies", "data_lines", "last_status",
-                    F.coalesce("rows_present", F.lit(0)).cast("bigint").alias("rows_present")))
+    return pending.join(present, "file_name", "left").select(
+        "file_name", "first_received_at", "copies", "data_lines", "last_status",
+        F.coalesce("rows_present", F.lit(0)).cast("bigint").alias("rows_present"))
 
 
 def reconcile_loaded_files(loads: DataFrame, lines: DataFrame) -> DataFrame:
