@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
@@ -291,14 +293,43 @@ def lifetime_value_prediction(spark: SparkSession, tables_dir: str) -> DataFrame
     result = _fit_ltv_model(spark, tables_dir)
     publish_table(spark, result.accuracy, "ltv_accuracy")
     publish_table(spark, result.report, "ltv_report")
-    save_model(result.model, output_base(spark), "models/ltv_model")
+    _register_model(spark, save_model(result.model, output_base(spark), "models/ltv_model"),
+                    tables_dir)
     return publish_table(spark, result.predictions.select(
         "customer_id", "split", "ltv_cluster", "predicted_cluster"), "ltv_predictions")
 
 
+MODEL_REGISTRY = "ltv_models"
+
+
+def _register_model(spark: SparkSession, path: str, tables_dir: str) -> None:
+    """Record a saved model in the ``ltv_models`` table (one row per fit)."""
+    entry = spark.range(1).select(
+        F.lit(path).alias("model_path"), F.lit(tables_dir).alias("trained_on"),
+        F.localtimestamp().alias("fitted_at"))
+    if spark.catalog.tableExists(MODEL_REGISTRY):
+        entry = spark.table(MODEL_REGISTRY).unionByName(entry)
+    publish_table(spark, entry, MODEL_REGISTRY)
+
+
+def _latest_model(spark: SparkSession, tables_dir: str):
+    if not spark.catalog.tableExists(MODEL_REGISTRY):
+        return None
+    rows = (spark.table(MODEL_REGISTRY).filter(F.col("trained_on") == tables_dir)
+            .orderBy(F.col("fitted_at").desc()).limit(1).collect())
+    return PipelineModel.load(rows[0].model_path) if rows else None
+
+
 def score_current_customers_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the value-tier model, then rank today's customers by predicted tier."""
-    model = _fit_ltv_model(spark, tables_dir).model
+    """Rank today's customers by the value tier the latest fitted model predicts.
+
+    Uses the newest model recorded for these tables in ``ltv_models``; when
+    there is none, fits one first (as ``lifetime_value_prediction`` does).
+    """
+    model = _latest_model(spark, tables_dir)
+    if model is None:
+        lifetime_value_prediction(spark, tables_dir)
+        model = _latest_model(spark, tables_dir)
     lines = read_invoice_lines(spark, tables_dir)
     return publish_table(spark, ltv.score_current_customers(lines, model), "ltv_current_scores")
 
