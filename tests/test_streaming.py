@@ -131,3 +131,40 @@ def test_feed_ingest_skips_replayed_copies(spark):
     assert got[0].description == "MUG, BLUE" and got[0].customer_id == 17850
     q = spark.read.parquet(quar).collect()
     assert [(r.line_no, r.reason) for r in q] == [(3, "quantity")]
+
+
+def _uncommitted_copy(checkpoint: str) -> str:
+    """A copy of a checkpoint whose last batch was written but never committed."""
+    import shutil
+
+    commits = sorted((int(n) for n in os.listdir(os.path.join(checkpoint, "commits"))
+                      if n.isdigit()))
+    last = str(commits[-1])
+    copy = tempfile.mkdtemp(prefix="ck-copy-")
+    target = os.path.join(copy, "ck")
+    shutil.copytree(checkpoint, target,
+                    ignore=lambda d, names: [n for n in names
+                                             if d.endswith("commits") and n in (last, f".{last}.crc")])
+    return target
+
+
+def test_replayed_batch_is_counted_once(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ck = (os.path.join(base, x) for x in ("landing", "out", "ck"))
+    _land(spark, landing, ARRIVALS, 0)
+    sj.daily_revenue_stream(spark, landing, out, ck, files_per_trigger=1).awaitTermination()
+    before = {tuple(r) for r in sj.daily_revenue_result(spark, out).collect()}
+    sj.daily_revenue_stream(spark, landing, out, _uncommitted_copy(ck),
+                            files_per_trigger=1).awaitTermination()
+    assert {tuple(r) for r in sj.daily_revenue_result(spark, out).collect()} == before
+    log = spark.read.parquet(os.path.join(out, "daily"))
+    assert log.count() > log.dropDuplicates(["batch_id", "invoice_date"]).count()  # replayed
+    late = {r.invoice_date: r.late_lines for r in sj.late_lines_result(spark, out).collect()}
+    assert late == {dt.date(2020, 1, 1): 1}
+
+    rfm_out, rfm_ck = os.path.join(base, "rfm_out"), os.path.join(base, "rfm_ck")
+    sj.customer_rfm_state_stream(spark, landing, rfm_out, rfm_ck, files_per_trigger=2).awaitTermination()
+    first = {tuple(r) for r in sj.customer_rfm_state_result(spark, rfm_out).collect()}
+    sj.customer_rfm_state_stream(spark, landing, rfm_out, _uncommitted_copy(rfm_ck),
+                                 files_per_trigger=2).awaitTermination()
+    assert {tuple(r) for r in sj.customer_rfm_state_result(spark, rfm_out).collect()} == first

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import HOME_MARKET, is_market, line_revenue, whole_days
+from tillroll.operators.joins import join_small
 from tillroll.plans import feed as feed_plan
 from tillroll.sources.csv_feed import rejected_lines, typed_lines
 from tillroll.sources.sinks import append_to_table
@@ -67,33 +68,54 @@ def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ------------------------------------------------------------------ late-aware daily aggregates
 
-def _flag_late(batch: DataFrame, progress: DataFrame, batch_id: int, lateness_days: int) -> DataFrame:
+class _LatestSeen:
+    """Latest invoice time of all batches before the current one.
+
+    Read once per run from the progress log, restricted to batch ids below
+    the first batch this run handles (a replayed batch sees exactly what it
+    saw before), then carried forward in memory; each batch appends its own
+    latest time to the log before the next batch starts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.value = None
+        self.loaded = False
+
+    def before(self, batch_id: int):
+        if not self.loaded:
+            log = _read_log(self.spark, self.path, "batch_id bigint, max_ts timestamp_ntz")
+            self.value = log.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+            self.loaded = True
+        return self.value
+
+    def record(self, batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("invoice_ts")).first()[0]
+        if latest is not None:
+            append_to_table(self.spark.createDataFrame(
+                [(batch_id, latest)], "batch_id bigint, max_ts timestamp_ntz"), self.path)
+            self.value = latest if self.value is None else max(self.value, latest)
+
+
+def _flag_late(batch: DataFrame, latest_before, lateness_days: int) -> DataFrame:
     """Mark rows whose invoice day ended at or before the watermark of their arrival.
 
     The watermark of an arrival (a ``received_at`` value) is the latest
     ``invoice_ts`` of all earlier arrivals minus the allowed lateness:
-    earlier batches come from the progress log, earlier arrivals of this batch
-    from a running maximum over the batch's arrivals (a few rows).
+    ``latest_before`` covers earlier batches, and a running maximum over the
+    batch's arrivals (one row each) covers earlier arrivals of this batch.
     """
-    before = progress.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("_prev"))
     per_arrival = batch.groupBy("received_at").agg(F.max("invoice_ts").alias("_mx"))
     running = F.max("_mx").over(Window.orderBy("received_at")
                                 .rowsBetween(Window.unboundedPreceding, -1))
-    marks = (per_arrival.crossJoin(F.broadcast(before))
-             .select("received_at",
-                     F.greatest(running, F.col("_prev")).alias("_latest")))
+    prev = F.lit(latest_before).cast("timestamp_ntz")
+    marks = per_arrival.select("received_at", F.greatest(running, prev).alias("_latest"))
     watermark = F.col("_latest") - F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     day_end = F.to_date("invoice_ts").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAYS")
-    return (batch.join(marks, "received_at")
+    return (join_small(batch, marks, "received_at")
             .withColumn("late", F.coalesce(day_end <= watermark, F.lit(False))))
 
 
-def _progress_row(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.agg(F.max("invoice_ts").alias("max_ts")).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "max_ts").filter(
-        F.col("max_ts").isNotNull())
-
-
 def daily_revenue_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          lateness_days: int = DEFAULT_LATENESS_DAYS,
                          files_per_trigger: int = 100, available_now: bool = True,
@@ -104,12 +126,11 @@ def daily_revenue_stream(spark: SparkSession, landing: str, output: str, checkpo
     rows), ``<output>/late`` (per batch: date, late lines) and
     ``<output>/progress`` (per batch: latest invoice time).
     """
-    progress_path = _path(output, "progress")
+    seen = _LatestSeen(spark, _path(output, "progress"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        progress = _read_log(spark, progress_path, "batch_id bigint, max_ts timestamp_ntz")
-        flagged = _flag_late(batch, progress, batch_id, lateness_days)
+        flagged = _flag_late(batch, seen.before(batch_id), lateness_days)
         day = F.to_date("invoice_ts").alias("invoice_date")
         on_time = flagged.filter(~F.col("late")).groupBy(day).agg(
             F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
@@ -118,7 +139,7 @@ def daily_revenue_stream(spark: SparkSession, landing: str, output: str, checkpo
         bid = F.lit(batch_id).cast("bigint").alias("batch_id")
         append_to_table(on_time.select(bid, "*"), _path(output, "daily"))
         append_to_table(late.select(bid, "*"), _path(output, "late"))
-        append_to_table(_progress_row(batch, batch_id), progress_path)
+        seen.record(batch, batch_id)
         batch.unpersist()
 
     stream = arrivals(spark, landing, INVOICE_LINES, files_per_trigger)
@@ -152,18 +173,17 @@ def daily_active_customers_stream(spark: SparkSession, landing: str, output: str
     Lateness is judged on every line (all markets move the watermark); each
     batch writes its distinct on-time (date, customer) pairs.
     """
-    progress_path = _path(output, "progress")
+    seen = _LatestSeen(spark, _path(output, "progress"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        progress = _read_log(spark, progress_path, "batch_id bigint, max_ts timestamp_ntz")
-        flagged = _flag_late(batch, progress, batch_id, lateness_days)
+        flagged = _flag_late(batch, seen.before(batch_id), lateness_days)
         pairs = (flagged.filter(~F.col("late") & is_market(market)
                                 & F.col("customer_id").isNotNull())
                  .select(F.to_date("invoice_ts").alias("invoice_date"), "customer_id").distinct())
         append_to_table(pairs.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"),
                         _path(output, "pairs"))
-        append_to_table(_progress_row(batch, batch_id), progress_path)
+        seen.record(batch, batch_id)
         batch.unpersist()
 
     stream = arrivals(spark, landing, INVOICE_LINES, files_per_trigger)
