@@ -71,3 +71,23 @@ def test_join_small_both_paths(spark, limit):
         [(0, "a")] * 10 + [(1, "b")] * 10)
     if limit:
         assert "BroadcastExchange" in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("accuracy", [10, 100_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(accuracy)
+    rows = []
+    for g, n in [(0, 1), (1, 2), (2, 500), (3, 3000)]:
+        for _ in range(n):
+            x = 0.0 if rnd.random() < 0.3 else round(rnd.lognormvariate(3, 2), 2)
+            rows.append((g, x))
+    df = spark.createDataFrame(rows, "g int, x double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy).collect()}
+    for g in range(4):
+        xs = np.array([x for gg, x in rows if gg == g])
+        assert got[g] == pytest.approx(list(np.quantile(xs, qs)), rel=1e-12, abs=1e-12)

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import bin_start
+from tillroll.operators.joins import join_small
 
 
 def histogram(df: DataFrame, column: str, width: float, below: float | None = None,
@@ -25,21 +26,84 @@ def histogram(df: DataFrame, column: str, width: float, below: float | None = No
     return rows.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("customers"))
 
 
+SKETCH_ACCURACY = 100_000
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
-                    group: Sequence[str] = ()) -> DataFrame:
+                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per group.
 
-    Values are first counted per ``(group, value)`` -- a shuffle spread over the
-    values, so one large group is split across tasks -- and the quantiles are
-    taken over the distinct values with their counts as frequencies.  A
-    group's final task holds its distinct values only.  Returns the group
-    columns and ``_q``, an array of quantiles in the order of ``qs``.
+    For sorted values ``x0..x(n-1)``, quantile ``q`` lies between ranks
+    ``floor(q*(n-1))`` and ``ceil(q*(n-1))``.  No task ever holds a whole
+    group: a mergeable sketch (``percentile_approx``, partially aggregated
+    per task) brackets each target rank; values are counted per
+    ``(group, value)`` (a shuffle spread over the values); and only the
+    distinct values inside a bracket -- about ``n / accuracy`` of them -- are
+    ranked exactly, offset by the count below the bracket.  A bracket that
+    misses its rank is widened and tried again.
+
+    Returns the group columns and ``_q``, the quantiles in the order of ``qs``.
     """
-    v = F.col(value).cast("double")
-    counted = (df.filter(v.isNotNull()).groupBy(*group, v.alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_w")))
-    q = F.expr(f"percentile(_v, array({', '.join(repr(float(x)) for x in qs)}), _w)")
-    return counted.groupBy(*group).agg(q.alias("_q")) if group else counted.agg(q.alias("_q"))
+    group = list(group)
+    raw = df.select(*group, F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull())
+    counted = raw.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
+    try:
+        width = 4.0 / accuracy
+        while True:
+            picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
+            if ok or width >= 1.0:
+                return picked
+            width = min(1.0, width * 16)
+    finally:
+        counted.unpersist()
+
+
+def _holds(rank: str) -> Column:
+    """The distinct value whose run of copies covers 0-based rank ``rank``."""
+    return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
+
+
+def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group: list[str],
+                  width: float, accuracy: int) -> tuple[DataFrame, bool]:
+    """One bracketing attempt; returns the quantiles and whether every bracket held its ranks."""
+    probs: list[float] = []
+    for q in qs:
+        probs += [max(0.0, q - width), min(1.0, q + width)]
+    sketch_aggs = [F.count(F.lit(1)).alias("_n"),
+                   F.percentile_approx("_v", probs, accuracy).alias("_b")]
+    sketch = raw.groupBy(*group).agg(*sketch_aggs) if group else raw.agg(*sketch_aggs)
+    whole = width >= 1.0  # last resort: the bracket is the whole range
+    bounds = [F.lit(float("-inf")), F.lit(float("inf"))]
+    targets = sketch.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"),
+                 (bounds[0] if whole else F.col("_b")[2 * i]).alias("lo"),
+                 (bounds[1] if whole else F.col("_b")[2 * i + 1]).alias("hi"),
+                 (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
+        for i, q in enumerate(qs)])).alias("t")).select(*group, "t.*")
+    targets = targets.withColumns({"r0": F.floor("pos"), "r1": F.ceil("pos")})
+    joined = join_small(counted, targets, group) if group else counted.crossJoin(
+        F.broadcast(targets))
+    in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
+    sums = joined.groupBy(*group, "qi").agg(
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_w"))), F.lit(0)).alias("below"),
+        F.coalesce(F.sum(F.when(in_bracket, F.col("_w"))), F.lit(0)).alias("inside"))
+    keys = group + ["qi"]
+    checked = sums.join(targets, keys)
+    bad = checked.filter((F.col("below") > F.col("r0"))
+                         | (F.col("below") + F.col("inside") <= F.col("r1"))).count()
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (joined.filter(in_bracket).join(checked.select(*keys, "below"), keys)
+              .withColumn("_end", F.col("below") + F.sum("_w").over(w))
+              .withColumn("_start", F.col("_end") - F.col("_w")))
+    per_q = ranked.groupBy(*keys).agg(
+        F.max(F.when(_holds("r0"), F.col("_v"))).alias("x0"),
+        F.max(F.when(_holds("r1"), F.col("_v"))).alias("x1"),
+        F.first("pos").alias("pos"), F.first("r0").alias("r0"))
+    value = F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("pos") - F.col("r0"))
+    collected = per_q.groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("qi", value.alias("q")))).alias("_s"))
+    return collected.select(*group, F.transform("_s", lambda x: x["q"]).alias("_q")), bad == 0
 
 
 def grouped_summary(df: DataFrame, group: str, value: str) -> DataFrame:
