@@ -177,3 +177,20 @@ def test_append_feed_is_idempotent(spark, sf001, scratch):
     table = spark.read.parquet(target)
     assert table.count() == first
     assert table.groupBy("file_name", "line_no").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_ingest_then_reconcile(spark, sf001):
+    lines = read_invoice_lines(spark, sf001)
+    jobs.ingest_invoice_feed(spark, sf001)
+    appended = spark.table("invoice_lines_appended")
+    files = {r.file_name for r in appended.select("file_name").distinct().collect()}
+    assert files
+    merged = lines.unionByName(appended)
+    report = {r.file_name: r for r in
+              feed_plan.reconcile_loaded_files(spark.table("feed_loads"), merged).collect()}
+    for f in files:
+        assert report[f].status in ("ok", "duplicated"), report[f]
+        assert report[f].logged_rows == report[f].distinct_lines
+    # loading the same feed again over the merged table appends nothing
+    again = feed_plan.insert_new_lines(merged, jobs.ingest_invoice_feed(spark, sf001))
+    assert again.count() == 0

@@ -362,7 +362,8 @@ def ingest_invoice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     Published tables: ``feed_quarantine`` (rejected lines with reasons),
     ``invoice_lines_appended`` (parsed lines whose key the invoice-line table
     lacked -- empty on a rerun) and ``feed_loads`` (the log plus one 'loaded'
-    attempt per file that received rows).  Returns every parsed line.
+    attempt per file that received rows, with the file's parsed line count).
+    Returns every parsed line.
     """
     lines, loads, feed = _feed_inputs(spark, tables_dir)
     parsed = durable(feed_plan.parse_feed(feed))
@@ -371,7 +372,8 @@ def ingest_invoice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended = durable(feed_plan.insert_new_lines(
         lines.join(typed.select("file_name").distinct(), "file_name", "left_semi"), typed))
     publish_table(spark, appended, "invoice_lines_appended")
-    entries = feed_plan.load_log_entries(appended, loads, appended.select("file_name"), _run_id())
+    # One finished attempt per file that received rows, logging the file's full line count.
+    entries = feed_plan.load_log_entries(typed, loads, appended.select("file_name"), _run_id())
     publish_table(spark, loads.unionByName(entries), "feed_loads")
     return typed
 

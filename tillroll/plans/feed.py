@@ -109,8 +109,13 @@ def restart_interrupted_loads(lines: DataFrame, loads: DataFrame, feed: DataFram
 
 def load_log_entries(parsed: DataFrame, loads: DataFrame, files: DataFrame,
                      run_id: str) -> DataFrame:
-    """One finished 'loaded' attempt per file in ``files`` with its written row count."""
-    counts = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    """One finished 'loaded' attempt per file in ``files``.
+
+    ``rows_loaded`` is the file's number of rows in ``parsed``, the lines the
+    table holds for that file once the load is done.
+    """
+    counts = (parsed.join(files.select("file_name").distinct(), "file_name", "left_semi")
+              .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")))
     prev = loads.groupBy("file_name").agg(F.max("attempt").alias("_prev"))
     now = F.localtimestamp().cast("timestamp_ntz")
     return (files.select("file_name").distinct()
