@@ -73,8 +73,8 @@ def test_join_small_both_paths(spark, limit):
         assert "BroadcastExchange" in out._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("accuracy", [10, 100_000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,per_task", [(10, 0), (100_000, 0), (10_000, 10 ** 6)])
+def test_exact_quantiles_match_numpy(spark, accuracy, per_task):
     import random
 
     import numpy as np
@@ -87,7 +87,8 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
             rows.append((g, x))
     df = spark.createDataFrame(rows, "g int, x double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy).collect()}
+    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy,
+                                              distinct_per_task=per_task).collect()}
     for g in range(4):
         xs = np.array([x for gg, x in rows if gg == g])
         assert got[g] == pytest.approx(list(np.quantile(xs, qs)), rel=1e-12, abs=1e-12)

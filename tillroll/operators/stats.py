@@ -26,21 +26,26 @@ def histogram(df: DataFrame, column: str, width: float, below: float | None = No
     return rows.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("customers"))
 
 
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
+# Distinct values of one group that a single task may rank in memory.
+DISTINCT_PER_TASK = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
-                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY,
+                    distinct_per_task: int = DISTINCT_PER_TASK) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per group.
 
     For sorted values ``x0..x(n-1)``, quantile ``q`` lies between ranks
-    ``floor(q*(n-1))`` and ``ceil(q*(n-1))``.  No task ever holds a whole
-    group: a mergeable sketch (``percentile_approx``, partially aggregated
-    per task) brackets each target rank; values are counted per
-    ``(group, value)`` (a shuffle spread over the values); and only the
-    distinct values inside a bracket -- about ``n / accuracy`` of them -- are
-    ranked exactly, offset by the count below the bracket.  A bracket that
-    misses its rank is widened and tried again.
+    ``floor(q*(n-1))`` and ``ceil(q*(n-1))``.  Values are first counted per
+    ``(group, value)`` (a shuffle spread over the values).  When no group has
+    more than ``distinct_per_task`` distinct values, Spark's ``percentile``
+    with the counts as frequencies finishes in one pass.  Beyond that size,
+    no task is given a whole group: a mergeable sketch (``percentile_approx``)
+    brackets each target rank, and only the distinct values inside a bracket
+    -- about ``n / accuracy`` of them -- are ranked exactly, offset by the
+    count below the bracket; a bracket that misses its rank is widened and
+    tried again.
 
     Returns the group columns and ``_q``, the quantiles in the order of ``qs``.
     """
@@ -49,6 +54,12 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
         F.col("_v").isNotNull())
     counted = raw.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
     try:
+        widest = (counted.groupBy(*group).count().agg(F.max("count")).first()[0]
+                  if group else counted.count())
+        if (widest or 0) <= distinct_per_task:
+            q = F.expr(f"percentile(_v, array({', '.join(repr(float(x)) for x in qs)}), _w)")
+            return (counted.groupBy(*group).agg(q.alias("_q")) if group
+                    else counted.agg(q.alias("_q")))
         width = 4.0 / accuracy
         while True:
             picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
