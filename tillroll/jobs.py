@@ -128,8 +128,11 @@ def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-score profile (``score_profile``) of the fresh segmentation.
     """
     features = durable(_home_features(spark, tables_dir))
-    publish_table(spark, rfm.recency_elbow(features), "recency_elbow")
-    segments = durable(rfm.customer_segmentation(features))
+    tiers, sweep = rfm.fit_tiers_and_elbow(features)
+    publish_table(spark, rfm.elbow_table(spark, sweep), "recency_elbow")
+    segments = durable(rfm.assign_rfm_tiers(features, tiers).select(
+        "customer_id", "recency", "frequency", "revenue", "recency_cluster",
+        "frequency_cluster", "revenue_cluster", "overall_score", "segment"))
     publish_table(spark, rfm.tier_profiles(segments), "rfm_tier_profiles")
     publish_table(spark, rfm.score_profile(segments), "score_profile")
     return publish_table(spark, segments, "customer_segments")

@@ -117,19 +117,20 @@ def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group
     return collected.select(*group, F.transform("_s", lambda x: x["q"]).alias("_q")), bad == 0
 
 
-def grouped_summary(df: DataFrame, group: str, value: str) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of ``value`` per ``group``.
+def grouped_summary(df: DataFrame, group: str | Sequence[str], value: str) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of ``value`` per group.
 
     Moments come from one partially aggregated pass; quartiles from
     :func:`exact_quantiles`; the two small results are joined by group.
     """
+    keys = [group] if isinstance(group, str) else list(group)
     v = F.col(value).cast("double")
-    moments = df.groupBy(group).agg(
+    moments = df.groupBy(*keys).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"), F.max(v).alias("max"))
-    quarts = exact_quantiles(df, value, [0.25, 0.5, 0.75], [group])
-    return moments.join(quarts, group, "left").select(
-        group, "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+    quarts = exact_quantiles(df, value, [0.25, 0.5, 0.75], keys)
+    return moments.join(quarts, keys, "left").select(
+        *keys, "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
         F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 

@@ -164,6 +164,23 @@ def rfm_tiers(features: DataFrame, k: int = TIERS_PER_FEATURE, max_iter: int = 3
         tier_column(fits[f], f, TIER_ASCENDING[f]).alias(f"{f}_cluster") for f in RFM_FEATURES])
 
 
+def fit_tiers_and_elbow(features: DataFrame, k: int = TIERS_PER_FEATURE,
+                        ks: Sequence[int] = range(1, 10),
+                        max_iter: int = 300) -> tuple[dict[str, Clustering], list[Clustering]]:
+    """The RFM tier fits and the recency elbow sweep, solved in the same passes.
+
+    The elbow's clustering for ``k`` is the recency tier fit itself (the
+    method is deterministic), so it is not fitted twice.
+    """
+    problems = [("recency", kk) for kk in ks] + [(f, k) for f in RFM_FEATURES
+                                                  if f != "recency" or k not in ks]
+    fits = fit_kmeans_1d(features, problems, max_iter)
+    sweep = fits[:len(ks)]
+    tiers = {c.feature: c for c in fits[len(ks):]}
+    tiers.setdefault("recency", next(c for c in sweep if c.k == k) if k in ks else None)
+    return tiers, sweep
+
+
 def elbow_table(spark, fits: Sequence[Clustering]) -> DataFrame:
     """One row per (k, cluster): centre, size and squared error."""
     rows = [(c.k, i, float(c.centres[i]), int(c.sizes[i]), float(c.sse[i]))
@@ -182,14 +199,17 @@ def recency_elbow(features: DataFrame, ks: Sequence[int] = range(1, 10),
 
 
 def tier_profiles(segments: DataFrame, features: Sequence[str] = RFM_FEATURES) -> DataFrame:
-    """Summary statistics of each feature per its tier: one row per (feature, cluster)."""
-    parts = [grouped_summary(segments.select(F.col(f"{f}_cluster").alias("cluster"), f),
-                             "cluster", f).withColumn("feature", F.lit(f)) for f in features]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feature", F.col("cluster").cast("int").alias("cluster"), "count", "mean",
-                      "std", "min", "q25", "q50", "q75", "max")
+    """Summary statistics of each feature per its tier: one row per (feature, cluster).
+
+    The features are stacked into one long ``(feature, cluster, value)`` table,
+    so all of them are summarised in the same passes.
+    """
+    long = segments.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"{f}_cluster").cast("int").alias("cluster"),
+                 F.col(f).cast("double").alias("value"))
+        for f in features])).alias("x")).select("x.*")
+    return grouped_summary(long, ["feature", "cluster"], "value").select(
+        "feature", "cluster", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def score_profile(segments: DataFrame) -> DataFrame:
