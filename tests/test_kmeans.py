@@ -75,3 +75,13 @@ def test_bucket_summary_path_reaches_exact_fixed_point(spark, monkeypatch):
     for fit in fit_kmeans_1d(df, [("x", 4), ("x", 3)]):
         assert len(fit.centres) == fit.k
         brute_check(xs, fit)
+
+
+def test_mllib_alternative_orders_centres(spark):
+    from tillroll.operators.kmeans import fit_kmeans_mllib
+    xs = [1, 2, 3, 101, 102, 103, 201, 202, 203, 301, 302, 303]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "id long, x long")
+    fit = fit_kmeans_mllib(df, "x", 4)
+    assert fit.centres == (2.0, 102.0, 202.0, 302.0)
+    got = [r[0] for r in df.orderBy("x").select(fit.assign("x")).collect()]
+    assert got == sorted(got) and set(got) == {0, 1, 2, 3}

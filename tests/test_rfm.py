@@ -113,3 +113,9 @@ def test_rfm_plan_single_line_shuffle(spark, sf001):
     final_plan = final._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" not in final_plan
     assert final.filter(F.col("recency") < 0).count() == 0
+
+
+def test_top_customers(spark, sf001):
+    assert_same(jobs.top_customers(spark, sf001), sf001, rfm.TOP_CUSTOMERS_SQL, ["customer_id"])
+    plan = jobs.top_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan

@@ -120,6 +120,11 @@ def rfm_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_tiers(durable(_home_features(spark, tables_dir)))
 
 
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten home-market customers with the highest net revenue."""
+    return rfm.top_customers(_home_features(spark, tables_dir))
+
+
 def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment home-market customers and publish the segment table and its reports.
 

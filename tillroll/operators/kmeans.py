@@ -250,3 +250,21 @@ def elbow(df: DataFrame, column: str, ks: Sequence[int] = range(1, 10),
           max_iter: int = DEFAULT_MAX_ITER) -> list[Clustering]:
     """Clusterings of one column for each ``k`` in ``ks``, fitted in shared passes."""
     return fit_kmeans_1d(df, [(column, k) for k in ks], max_iter)
+
+
+def fit_kmeans_mllib(df: DataFrame, column: str, k: int, seed: int = 1,
+                     max_iter: int = 100) -> Clustering:
+    """Alternative fit with MLlib's ``KMeans`` (k-means|| start, distributed Lloyd).
+
+    For columns with very many distinct values.  Centres come back sorted, so
+    :meth:`Clustering.assign` numbers clusters by centre as the default method
+    does; MLlib may return fewer than ``k`` centres when values are few.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = VectorAssembler(inputCols=[column], outputCol="_x").transform(
+        df.select(F.col(column).cast("double").alias(column)).filter(F.col(column).isNotNull()))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_x").fit(points)
+    centres = tuple(sorted({float(c[0]) for c in model.clusterCenters()}))
+    return Clustering(column, k, centres)

@@ -26,3 +26,12 @@ def order_clusters(df: DataFrame, cluster: str, target: str, ascending: bool = T
     if out == cluster:
         return joined.drop(cluster).withColumnRenamed("_rank", cluster)
     return joined.withColumnRenamed("_rank", out)
+
+
+def top_rows(df: DataFrame, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-k report).
+
+    Spark plans this as a take-ordered operator: each task keeps its own top
+    ``n`` and only those rows are merged, so no task sorts the whole input.
+    """
+    return df.orderBy(*order).limit(n)

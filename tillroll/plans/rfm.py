@@ -22,6 +22,7 @@ from tillroll.functions.columns import (HOME_MARKET, in_window, is_market, line_
                                         segment_label, whole_days)
 from tillroll.operators.joins import join_small
 from tillroll.operators.kmeans import Clustering, elbow, fit_kmeans_1d
+from tillroll.operators.ranking import top_rows
 from tillroll.operators.stats import grouped_summary, histogram
 from tillroll.session import durable
 
@@ -291,3 +292,23 @@ WITH c AS (
 SELECT CAST(100 * floor(revenue / 100) AS DOUBLE) AS bin_start, COUNT(*) AS customers
 FROM c WHERE revenue < 10000 GROUP BY 1
 """
+
+
+def top_customers(features: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest net revenue; ties go to the lower id."""
+    return top_rows(features, [F.col("revenue").desc(), F.col("customer_id").asc()], n).select(
+        "customer_id", "revenue", "frequency", "recency", "last_purchase_ts")
+
+
+TOP_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT customer_id, MAX(invoice_ts) AS last_purchase_ts, COUNT(*) AS frequency,
+         SUM(quantity * unit_price) AS revenue
+  FROM invoice_lines WHERE country = 'United Kingdom' AND customer_id IS NOT NULL
+  GROUP BY 1)
+SELECT customer_id, revenue, frequency,
+       CAST((epoch_us((SELECT MAX(last_purchase_ts) FROM c)) - epoch_us(last_purchase_ts))
+            // 86400000000 AS BIGINT) AS recency,
+       last_purchase_ts
+FROM c ORDER BY revenue DESC, customer_id LIMIT 10
+"""
