@@ -65,3 +65,11 @@ def test_segment_migration_counts(spark, sf001):
                                 "WHERE country = 'United Kingdom' AND customer_id IS NOT NULL")
     assert sum(r.customers for r in rows) == len({r[0] for r in stored} | {r[0] for r in fresh})
     assert {r.old_segment for r in rows} <= {"Low-Value", "Mid-Value", "High-Value", "none"}
+
+
+def test_refresh_is_repeatable_but_for_updated_at(spark, sf001):
+    cols = ["customer_id", "as_of", "recency", "recency_cluster", "frequency",
+            "frequency_cluster", "revenue", "revenue_cluster", "overall_score", "segment"]
+    first = {tuple(r) for r in jobs.refresh_customer_profiles(spark, sf001).select(*cols).collect()}
+    second = {tuple(r) for r in jobs.refresh_customer_profiles(spark, sf001).select(*cols).collect()}
+    assert first == second
