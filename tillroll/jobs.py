@@ -29,26 +29,32 @@ from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profile
 # ---------------------------------------------------------------- monthly metrics
 
 def typed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loaded invoice line with its month key and line revenue; nothing filtered."""
     return monthly.typed_transactions(read_invoice_lines(spark, tables_dir))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per calendar month over all markets (returns and anonymous lines included)."""
     return monthly.monthly_revenue(read_invoice_lines(spark, tables_dir))
 
 
 def monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month revenue growth over all markets, for months before December 2011."""
     return monthly.monthly_growth(read_invoice_lines(spark, tables_dir))
 
 
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct known customers per month in the home market ('United Kingdom', exact)."""
     return monthly.monthly_active_customers(read_invoice_lines(spark, tables_dir))
 
 
 def monthly_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net units per month in the home market; returns subtract."""
     return monthly.monthly_quantity(read_invoice_lines(spark, tables_dir))
 
 
 def monthly_avg_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean revenue per invoice line per month in the home market."""
     return monthly.monthly_avg_line_revenue(read_invoice_lines(spark, tables_dir))
 
 
@@ -59,18 +65,22 @@ def monthly_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_metrics_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, growth, active customers, units and line mean for every market and month."""
     return monthly.monthly_metrics_by_market(read_invoice_lines(spark, tables_dir))
 
 
 def returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units and revenue of cancellation invoices per month, with their share of lines."""
     return monthly.returns_by_month(read_invoice_lines(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase-month cohort active in each later month (home market)."""
     return monthly.cohort_retention(read_invoice_lines(spark, tables_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct home-market customers per month."""
     return monthly.approx_monthly_active_customers(read_invoice_lines(spark, tables_dir))
 
 
@@ -81,42 +91,52 @@ def _home_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole days from each home-market customer's last purchase to the latest one of all."""
     return rfm.customer_recency(read_invoice_lines(spark, tables_dir))
 
 
 def customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per home-market customer."""
     return rfm.customer_frequency(read_invoice_lines(spark, tables_dir))
 
 
 def customer_monetary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per home-market customer."""
     return rfm.customer_monetary(read_invoice_lines(spark, tables_dir))
 
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and net revenue per home-market customer, the segmentation input."""
     return _home_features(spark, tables_dir)
 
 
 def rfm_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM per (market, customer), each market anchored at its own latest purchase."""
     return rfm.rfm_by_market(read_invoice_lines(spark, tables_dir))
 
 
 def recency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-market customers per 10-day recency bin."""
     return rfm.recency_histogram(_home_features(spark, tables_dir))
 
 
 def frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-market customers per bin of 10 lines, for fewer than 1000 lines."""
     return rfm.frequency_histogram(_home_features(spark, tables_dir))
 
 
 def monetary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-market customers per revenue bin of 100, for revenue below 10000."""
     return rfm.monetary_histogram(_home_features(spark, tables_dir))
 
 
 def recency_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means clusterings of customer recency for k = 1..9 with their squared errors."""
     return rfm.recency_elbow(_home_features(spark, tables_dir))
 
 
 def rfm_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four ordered k-means tiers per RFM feature for every home-market customer."""
     return rfm.rfm_tiers(durable(_home_features(spark, tables_dir)))
 
 
@@ -146,26 +166,32 @@ def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored profiles
 
 def order_segments_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored profile segments ranked 0 up by their customers' mean revenue."""
     return profiles.order_segments_by_revenue(read_customer_profiles(spark, tables_dir))
 
 
 def rfm_tier_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of each feature per stored tier."""
     return profiles.rfm_tier_profiles(read_customer_profiles(spark, tables_dir))
 
 
 def score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean recency, frequency, revenue and customer count per stored overall score."""
     return profiles.score_profile(read_customer_profiles(spark, tables_dir))
 
 
 def score_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment each stored score names, and whether the stored segment agrees."""
     return profiles.score_segments(read_customer_profiles(spark, tables_dir))
 
 
 def one_hot_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator columns for the three value segments of the stored profiles."""
     return profiles.one_hot_segments(read_customer_profiles(spark, tables_dir))
 
 
 def approx_tier_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based revenue quartiles per stored revenue tier, with exact counts."""
     return profiles.approx_tier_quartiles(read_customer_profiles(spark, tables_dir))
 
 
@@ -181,6 +207,7 @@ def refresh_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers moving between stored and freshly computed value segments."""
     return profiles.segment_migration(durable(_home_features(spark, tables_dir)),
                                       read_customer_profiles(spark, tables_dir))
 
@@ -188,26 +215,32 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- next purchase
 
 def next_purchase_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from the last history purchase to the next one in the horizon (999 if none)."""
     return next_purchase.next_purchase_days(read_invoice_lines(spark, tables_dir))
 
 
 def next_purchase_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-purchase class per history customer: 2 within 20 days, 1 within 50, else 0."""
     return next_purchase.next_purchase_class(next_purchase_days(spark, tables_dir))
 
 
 def purchase_day_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer purchase day: the three earlier purchase days and the days back to each."""
     return next_purchase.purchase_day_lags(read_invoice_lines(spark, tables_dir))
 
 
 def purchase_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase days and the mean and sample deviation of consecutive gaps per customer."""
     return next_purchase.purchase_gap_stats(purchase_day_lags(spark, tables_dir))
 
 
 def purchase_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest day distances and gap statistics for customers with four or more purchase days."""
     return next_purchase.purchase_cadence(purchase_day_lags(spark, tables_dir))
 
 
 def next_purchase_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next-purchase training table: RFM tiers, segments, cadence and the class label."""
     lines = read_invoice_lines(spark, tables_dir)
     features = next_purchase.history_features(lines)
     cadence = next_purchase.purchase_cadence(next_purchase.purchase_day_lags(lines))
@@ -216,6 +249,7 @@ def next_purchase_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable 20% test assignment (seed 44) of next-purchase history customers."""
     return next_purchase.customer_split(next_purchase_days(spark, tables_dir))
 
 
@@ -227,10 +261,12 @@ def _baseline_inputs(spark: SparkSession, tables_dir: str):
 
 
 def baseline_next_purchase_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of predicting the next-purchase class from the latest gap."""
     return next_purchase.baseline_accuracy(*_baseline_inputs(spark, tables_dir))
 
 
 def baseline_next_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of that rule baseline."""
     return next_purchase.baseline_report(*_baseline_inputs(spark, tables_dir))
 
 
@@ -241,22 +277,27 @@ def _ltv_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def future_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per home-market customer in the six-month horizon from 2011-06-01."""
     return ltv.future_revenue(read_invoice_lines(spark, tables_dir))
 
 
 def future_revenue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History customers per future-revenue bin of 100, below 10000."""
     return ltv.future_revenue_histogram(_ltv_base(spark, tables_dir))
 
 
 def ltv_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month RFM features, tiers, score and segment with six-month future revenue."""
     return ltv.ltv_dataset(_ltv_base(spark, tables_dir))
 
 
 def ltv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment, score and future revenue of customers below 30000 of future revenue."""
     return ltv.ltv_by_segment(ltv_dataset(spark, tables_dir))
 
 
 def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History customers strictly below the exact 99th percentile of future revenue."""
     return ltv.trim_outliers(_ltv_base(spark, tables_dir)).select("customer_id", "future_revenue")
 
 
@@ -269,6 +310,7 @@ def ltv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ltv_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations of recency, frequency, revenue and future revenue, trimmed."""
     return ltv.ltv_feature_correlations(ltv.trim_outliers(_ltv_base(spark, tables_dir)))
 
 
@@ -277,10 +319,12 @@ def _ltv_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each value-model column with the value tier, ranked strongest first."""
     return ltv.label_correlations(_ltv_model_table(spark, tables_dir))
 
 
 def approx_future_revenue_p99(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based 99th percentile of future revenue with exact counts below it."""
     return ltv.approx_future_revenue_p99(_ltv_base(spark, tables_dir))
 
 
@@ -387,6 +431,7 @@ def ingest_invoice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered data line that fails to parse, with the first failing check."""
     return feed_plan.quarantine_feed_rows(read_invoice_feed(spark, tables_dir))
 
 
@@ -413,18 +458,22 @@ def upsert_feed_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_double_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invoice lines with copies from double-loaded files removed."""
     return feed_plan.dedupe_double_loaded_files(read_invoice_lines(spark, tables_dir))
 
 
 def feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files still waiting to be loaded, with arrivals, lines and rows already present."""
     lines, loads, feed = _feed_inputs(spark, tables_dir)
     return feed_plan.feed_backlog(feed, loads, lines)
 
 
 def reconcile_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each successfully loaded file checked against the table: ok, duplicated or mismatch."""
     return feed_plan.reconcile_loaded_files(read_feed_loads(spark, tables_dir),
                                             read_invoice_lines(spark, tables_dir))
 
 
 def late_lines_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, late lines and the largest lateness in days per delivery date."""
     return feed_plan.late_lines_by_delivery(read_invoice_lines(spark, tables_dir))
