@@ -119,3 +119,22 @@ def test_top_customers(spark, sf001):
     assert_same(jobs.top_customers(spark, sf001), sf001, rfm.TOP_CUSTOMERS_SQL, ["customer_id"])
     plan = jobs.top_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_recency_elbow_fixed_points_at_sf001(spark, sf001):
+    recency = [r[2] for r in duck_rows(sf001, rfm.CUSTOMER_RECENCY_SQL)[1]]
+    rows = jobs.recency_elbow(spark, sf001).collect()
+    distinct = len(set(recency))
+    for k in range(1, 10):
+        fit = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
+        centres = [r.centre for r in fit]
+        assert len(centres) == min(k, distinct) and centres == sorted(centres)
+        members = {i: [] for i in range(len(centres))}
+        for v in recency:
+            best = min(range(len(centres)), key=lambda i: (abs(v - centres[i]), i))
+            members[best].append(v)
+        for i, r in enumerate(fit):
+            assert members[i] and r.size == len(members[i])
+            assert r.centre == pytest.approx(sum(members[i]) / len(members[i]), rel=1e-9)
+            assert r.sse == pytest.approx(sum((v - r.centre) ** 2 for v in members[i]), rel=1e-6)
+    assert [r.centre for r in rows if r.k == 1] == pytest.approx([sum(recency) / len(recency)])
