@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a per-key table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 10_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting ``small`` only when its size is checked.
 
-    ``small`` is counted first (it is a per-key aggregate, cheap to count).
-    Within ``limit`` rows it is broadcast, so ``big`` is neither shuffled nor
-    skewed by a key that holds a large share of its rows.  Beyond it, the join
-    is a regular shuffle join, and adaptive execution splits the partitions of
-    hot keys (skew join).
+    At most ``limit + 1`` rows of ``small`` (a per-key aggregate) are taken.
+    Within ``limit`` rows, they are the whole table: it is computed once and
+    broadcast, so ``big`` is neither shuffled nor skewed by a key that holds a
+    large share of its rows.  Beyond it, the join is a regular shuffle join,
+    and adaptive execution splits the partitions of hot keys (skew join).
     """
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), on, how)
+    rows = small.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        local = big.sparkSession.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)
