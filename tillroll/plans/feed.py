@@ -11,7 +11,7 @@ anti-join on the line key, so running it again inserts nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import durable
@@ -190,6 +190,34 @@ def late_lines_by_delivery(lines: DataFrame) -> DataFrame:
         F.max(days_late).cast("int").alias("max_days_late"))
 
 
+def append_feed_to_table(spark: SparkSession, feed: DataFrame, target_path: str) -> int:
+    """Load a feed into the invoice-line table at ``target_path`` by appending new keys.
+
+    Only lines whose ``(file_name, line_no)`` is not in the table yet are
+    written, and existing keys are looked up only for the feed's files, so a
+    rerun or a replayed file appends nothing and the table is never rewritten.
+    Returns the number of rows appended.
+    """
+    fresh = durable(ingest_invoice_feed(feed))
+    try:
+        existing = spark.read.schema(INVOICE_LINES).parquet(target_path)
+        existing = existing.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
+        new_rows = durable(insert_new_lines(existing, fresh))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        new_rows = fresh  # no table yet: the append creates it
+    count = new_rows.count()
+    if count:
+        append_to_table(new_rows, target_path)
+    return count
+
+
+def load_export_csv(files: DataFrame) -> DataFrame:
+    """Typed invoice lines from export files read with ``read_export_files``."""
+    return ingest_invoice_feed(files)
+
+
 # The same queries in SQL (DuckDB dialect), used by the tests as oracles.
 DEDUPE_DOUBLE_LOADED_FILES_SQL = """
 SELECT DISTINCT ON (file_name, line_no) invoice_no, stock_code, description, quantity, invoice_ts,
@@ -239,31 +267,3 @@ SELECT CAST(received_at AS DATE) AS received_date, COUNT(*) AS lines,
        CAST(MAX(CAST(received_at AS DATE) - CAST(invoice_ts AS DATE)) AS INTEGER) AS max_days_late
 FROM invoice_lines GROUP BY 1
 """
-
-
-def append_feed_to_table(spark, feed: DataFrame, target_path: str) -> int:
-    """Load a feed into the invoice-line table at ``target_path`` by appending new keys.
-
-    Only lines whose ``(file_name, line_no)`` is not in the table yet are
-    written, and existing keys are looked up only for the feed's files, so a
-    rerun or a replayed file appends nothing and the table is never rewritten.
-    Returns the number of rows appended.
-    """
-    fresh = durable(ingest_invoice_feed(feed))
-    try:
-        existing = spark.read.schema(INVOICE_LINES).parquet(target_path)
-        existing = existing.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
-        new_rows = durable(insert_new_lines(existing, fresh))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        new_rows = fresh  # no table yet: the append creates it
-    count = new_rows.count()
-    if count:
-        append_to_table(new_rows, target_path)
-    return count
-
-
-def load_export_csv(files: DataFrame) -> DataFrame:
-    """Typed invoice lines from export files read with ``read_export_files``."""
-    return ingest_invoice_feed(files)
