@@ -37,23 +37,28 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session.  When the cluster names none, a
     folder under the shared warehouse location is used, so checkpoints never
-    land on a machine-local disk.
+    land on a machine-local disk.  Sessions without a local ``SparkContext``
+    (Spark Connect) keep the server's own setting.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: no SparkContext on the client
+        return configured
+    current = context.getCheckpointDir()
     if configured:
         if current is None:
-            spark.sparkContext.setCheckpointDir(configured)
+            context.setCheckpointDir(configured)
         return configured
     if current is not None:
         return current
     fallback = _join(warehouse_dir(spark), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(fallback)
+    context.setCheckpointDir(fallback)
     return fallback
 
 
