@@ -92,3 +92,11 @@ def test_exact_quantiles_match_numpy(spark, accuracy, per_task):
     for g in range(4):
         xs = np.array([x for gg, x in rows if gg == g])
         assert got[g] == pytest.approx(list(np.quantile(xs, qs)), rel=1e-12, abs=1e-12)
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from tillroll.__main__ import available_jobs, main
+    assert "monthly_business_report" in available_jobs()
+    assert main(["--list"]) == 0
+    assert "customer_segmentation" in capsys.readouterr().out
+    assert main(["monthly_growth", sf0001, "--show", "2"]) == 0
