@@ -45,10 +45,11 @@ def arrivals(spark: SparkSession, landing: str, schema, files_per_trigger: int =
             .parquet(landing))
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, handler, available_now: bool,
+def _start(df: DataFrame, name: str | None, checkpoint: str, handler, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
-    writer = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if name:
+        writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -119,7 +120,8 @@ def _flag_late(batch: DataFrame, latest_before, lateness_days: int) -> DataFrame
 def daily_revenue_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          lateness_days: int = DEFAULT_LATENESS_DAYS,
                          files_per_trigger: int = 100, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None,
+                         query_name: str | None = None) -> StreamingQuery:
     """Daily revenue and line counts of invoice lines, setting late lines aside.
 
     Writes ``<output>/daily`` (per batch: date, revenue, lines of on-time
@@ -143,8 +145,7 @@ def daily_revenue_stream(spark: SparkSession, landing: str, output: str, checkpo
         batch.unpersist()
 
     stream = arrivals(spark, landing, INVOICE_LINES, files_per_trigger)
-    return _start(stream, "daily_revenue", checkpoint, handle, available_now,
-                  processing_time)
+    return _start(stream, query_name, checkpoint, handle, available_now, processing_time)
 
 
 def daily_revenue_result(spark: SparkSession, output: str) -> DataFrame:
@@ -167,7 +168,8 @@ def daily_active_customers_stream(spark: SparkSession, landing: str, output: str
                                   checkpoint: str, market: str = HOME_MARKET,
                                   lateness_days: int = DEFAULT_LATENESS_DAYS,
                                   files_per_trigger: int = 100, available_now: bool = True,
-                                  processing_time: str | None = None) -> StreamingQuery:
+                                  processing_time: str | None = None,
+                                  query_name: str | None = None) -> StreamingQuery:
     """Distinct known customers per day in one market, late lines set aside.
 
     Lateness is judged on every line (all markets move the watermark); each
@@ -187,8 +189,7 @@ def daily_active_customers_stream(spark: SparkSession, landing: str, output: str
         batch.unpersist()
 
     stream = arrivals(spark, landing, INVOICE_LINES, files_per_trigger)
-    return _start(stream, "daily_active_customers", checkpoint, handle, available_now,
-                  processing_time)
+    return _start(stream, query_name, checkpoint, handle, available_now, processing_time)
 
 
 def daily_active_customers_result(spark: SparkSession, output: str) -> DataFrame:
@@ -203,7 +204,8 @@ def daily_active_customers_result(spark: SparkSession, output: str) -> DataFrame
 def customer_rfm_state_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                               market: str = HOME_MARKET, files_per_trigger: int = 100,
                               available_now: bool = True,
-                              processing_time: str | None = None) -> StreamingQuery:
+                              processing_time: str | None = None,
+                              query_name: str | None = None) -> StreamingQuery:
     """Per-customer last purchase, line count and revenue, kept in Spark's state store.
 
     A streaming aggregation in update mode keeps one state row per customer
@@ -222,8 +224,10 @@ def customer_rfm_state_stream(spark: SparkSession, landing: str, output: str, ch
         append_to_table(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"),
                         _path(output, "state"))
 
-    writer = (state.writeStream.queryName("customer_rfm_state").outputMode("update")
+    writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    if query_name:
+        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -250,7 +254,8 @@ def customer_rfm_state_result(spark: SparkSession, output: str) -> DataFrame:
 def feed_ingest_stream(spark: SparkSession, landing: str, target: str, quarantine: str,
                        checkpoint: str, files_per_trigger: int = 20,
                        available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       query_name: str | None = None) -> StreamingQuery:
     """Load arriving export-file lines into the invoice-line table at ``target``.
 
     Each batch parses its lines and appends only keys the table lacks, looked
@@ -277,4 +282,4 @@ def feed_ingest_stream(spark: SparkSession, landing: str, target: str, quarantin
         batch.unpersist()
 
     stream = arrivals(spark, landing, INVOICE_FEED, files_per_trigger)
-    return _start(stream, "feed_ingest", checkpoint, handle, available_now, processing_time)
+    return _start(stream, query_name, checkpoint, handle, available_now, processing_time)
