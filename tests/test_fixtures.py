@@ -48,6 +48,7 @@ def test_thresholds(spark):
 def test_monthly_fixture_revenue_and_growth(spark):
     t = dt.datetime
     lines = fixture_lines(spark)
+    # horizon lines made up for the test
     extra = spark.createDataFrame(
         [("1", "1", None, q, ts, p, c, "A", "f", 90 + i, ts)
          for i, (c, ts, q, p) in enumerate([

@@ -38,6 +38,7 @@ def test_monthly_oracles_odd(spark, odd_dir, name, sql, key):
 
 
 def _lines(spark, rows):
+    """Invoice lines made up for the test from (invoice, customer, time, qty, price, market)."""
     full = []
     for r in rows:
         inv, cust, ts, qty, price, country = r

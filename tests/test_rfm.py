@@ -35,7 +35,7 @@ def test_rfm_oracles_odd(spark, odd_dir, name, sql, key):
 
 
 def fixture_lines(spark):
-    """Hand-computed case: anchor 2020-03-30 01:00, whole 24-hour days."""
+    """Hand-computed case (made up for the test): anchor 2020-03-30 01:00, whole 24-hour days."""
     t = dt.datetime
     rows = [
         (1, t(2020, 1, 1, 0), 2, 10.0, "A"), (1, t(2020, 1, 1, 15), 1, 5.0, "A"),
