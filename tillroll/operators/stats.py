@@ -49,23 +49,25 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
 
     Returns the group columns and ``_q``, the quantiles in the order of ``qs``.
     """
-    group = list(group)
-    raw = df.select(*group, F.col(value).cast("double").alias("_v")).filter(
+    ungrouped = not group
+    group = list(group) or ["_all"]
+    source = df.withColumn("_all", F.lit(0)) if ungrouped else df
+    raw = source.select(*group, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull())
     counted = raw.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
     try:
-        widest = (counted.groupBy(*group).count().agg(F.max("count")).first()[0]
-                  if group else counted.count())
+        widest = counted.groupBy(*group).count().agg(F.max("count")).first()[0]
         if (widest or 0) <= distinct_per_task:
             q = F.expr(f"percentile(_v, array({', '.join(repr(float(x)) for x in qs)}), _w)")
-            return (counted.groupBy(*group).agg(q.alias("_q")) if group
-                    else counted.agg(q.alias("_q")))
-        width = 4.0 / accuracy
-        while True:
-            picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
-            if ok or width >= 1.0:
-                return picked
-            width = min(1.0, width * 16)
+            picked = counted.groupBy(*group).agg(q.alias("_q"))
+        else:
+            width = 4.0 / accuracy
+            while True:
+                picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
+                if ok or width >= 1.0:
+                    break
+                width = min(1.0, width * 16)
+        return picked.drop("_all") if ungrouped else picked
     finally:
         counted.unpersist()
 
@@ -83,7 +85,7 @@ def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group
         probs += [max(0.0, q - width), min(1.0, q + width)]
     sketch_aggs = [F.count(F.lit(1)).alias("_n"),
                    F.percentile_approx("_v", probs, accuracy).alias("_b")]
-    sketch = raw.groupBy(*group).agg(*sketch_aggs) if group else raw.agg(*sketch_aggs)
+    sketch = raw.groupBy(*group).agg(*sketch_aggs)
     whole = width >= 1.0  # last resort: the bracket is the whole range
     bounds = [F.lit(float("-inf")), F.lit(float("inf"))]
     targets = sketch.select(*group, F.explode(F.array(*[
@@ -93,8 +95,7 @@ def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group
                  (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
         for i, q in enumerate(qs)])).alias("t")).select(*group, "t.*")
     targets = targets.withColumns({"r0": F.floor("pos"), "r1": F.ceil("pos")})
-    joined = join_small(counted, targets, group) if group else counted.crossJoin(
-        F.broadcast(targets))
+    joined = join_small(counted, targets, group)
     in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     sums = joined.groupBy(*group, "qi").agg(
         F.coalesce(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_w"))), F.lit(0)).alias("below"),

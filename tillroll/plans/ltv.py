@@ -89,21 +89,23 @@ def trim_outliers(df: DataFrame, column: str = "future_revenue",
                   q: float = TRIM_QUANTILE) -> DataFrame:
     """Rows strictly below the exact ``q`` quantile (linear interpolation) of ``column``.
 
-    The quantile is a one-row aggregate joined back as a broadcast.  If every
+    The quantile comes back as one value and filters as a literal.  If every
     value is equal, no row remains.
     """
-    cut = exact_quantiles(df, column, [q]).select(F.col("_q")[0].alias("_cut"))
-    return df.crossJoin(F.broadcast(cut)).filter(F.col(column) < F.col("_cut")).drop("_cut")
+    row = exact_quantiles(df, column, [q]).first()
+    cut = row["_q"][0] if row is not None and row["_q"] else None
+    return df.filter(F.col(column) < F.lit(cut).cast("double"))
 
 
 def approx_future_revenue_p99(base: DataFrame, q: float = TRIM_QUANTILE,
                               accuracy: int = 10_000) -> DataFrame:
     """Sketch-based ``q`` quantile, the exact customer count and how many fall below it."""
     est = base.agg(F.count(F.lit(1)).alias("customers"),
-                   F.percentile_approx("future_revenue", q, accuracy).alias("p99_est"))
-    kept = base.crossJoin(F.broadcast(est.select("p99_est"))).agg(
-        F.count(F.when(F.col("future_revenue") < F.col("p99_est"), 1)).alias("kept"))
-    return est.crossJoin(kept).select("customers", "p99_est", "kept")
+                   F.percentile_approx("future_revenue", q, accuracy).alias("p99_est")).first()
+    p99 = F.lit(est.p99_est).cast("double")
+    return base.agg(
+        F.lit(est.customers).cast("bigint").alias("customers"), p99.alias("p99_est"),
+        F.count(F.when(F.col("future_revenue") < p99, 1)).alias("kept"))
 
 
 def fit_ltv_tiers(trimmed: DataFrame, k: int = LTV_TIERS, max_iter: int = 300) -> Clustering:

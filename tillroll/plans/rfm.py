@@ -48,15 +48,16 @@ def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``recency``: whole days from last purchase to the latest one (per ``by``).
 
     The customer table is materialised first, so the anchor aggregate reads
-    that small table instead of scanning the lines a second time.
+    that small table instead of scanning the lines a second time.  A single
+    anchor comes back as one value and enters the plan as a literal.
     """
     customers = durable(customers)
     if by:
         anchors = customers.groupBy(*by).agg(F.max("last_purchase_ts").alias("_anchor"))
         joined = join_small(customers, anchors, list(by))
     else:
-        anchor = customers.agg(F.max("last_purchase_ts").alias("_anchor"))
-        joined = customers.crossJoin(F.broadcast(anchor))
+        anchor = customers.agg(F.max("last_purchase_ts")).first()[0]
+        joined = customers.withColumn("_anchor", F.lit(anchor).cast("timestamp_ntz"))
     return joined.withColumn("recency", whole_days("last_purchase_ts", "_anchor")).drop("_anchor")
 
 

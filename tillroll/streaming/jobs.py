@@ -243,10 +243,10 @@ def customer_rfm_state_result(spark: SparkSession, output: str) -> DataFrame:
     latest = log.groupBy("customer_id").agg(
         F.max_by(F.struct("last_purchase_ts", "frequency", "revenue"), "batch_id").alias("s"))
     current = latest.select("customer_id", "s.*")
-    anchor = current.agg(F.max("last_purchase_ts").alias("_anchor"))
-    return current.crossJoin(F.broadcast(anchor)).select(
+    anchor = F.lit(current.agg(F.max("last_purchase_ts")).first()[0]).cast("timestamp_ntz")
+    return current.select(
         "customer_id", "last_purchase_ts",
-        whole_days("last_purchase_ts", "_anchor").alias("recency"), "frequency", "revenue")
+        whole_days("last_purchase_ts", anchor).alias("recency"), "frequency", "revenue")
 
 
 # ------------------------------------------------------------------ continuous feed loading
