@@ -28,9 +28,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", PLAIN_JOBS)
-def test_no_python_in_plans(spark, sf0001, name):
+def test_no_python_or_cross_products_in_plans(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), name
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
 
 
 def _formatted(df) -> str:
