@@ -13,6 +13,7 @@ ORACLES = [
     ("future_revenue_histogram", ltv.FUTURE_REVENUE_HISTOGRAM_SQL, ["bin_start"]),
     ("trim_outliers", ltv.TRIM_OUTLIERS_SQL, ["customer_id"]),
     ("ltv_feature_correlations", ltv.LTV_FEATURE_CORRELATIONS_SQL, ["feature_a", "feature_b"]),
+    ("ltv_by_cohort", ltv.LTV_BY_COHORT_SQL, ["cohort_month"]),
 ]
 
 
@@ -72,3 +73,11 @@ def test_approx_p99_bounds(spark, sf001):
     ranks = [i for i, v in enumerate(vals) if v == pytest.approx(r.p99_est, abs=1e-9)]
     assert ranks and min(abs(i - 0.99 * (n - 1)) for i in ranks) <= max(0.005 * n, 1)
     assert r.kept == sum(v < r.p99_est for v in vals)
+
+
+def test_ltv_by_cohort_covers_every_history_customer(spark, sf001):
+    rows = jobs.ltv_by_cohort(spark, sf001).collect()
+    base = duck_rows(sf001, ltv._BASE_SQL)[1]
+    assert sum(r.customers for r in rows) == len(base)
+    assert sum(r.future_revenue for r in rows) == pytest.approx(sum(v for _, v in base), rel=1e-9)
+    assert all(r.cohort_month < 201106 and r.returning_customers <= r.customers for r in rows)

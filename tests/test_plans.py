@@ -16,7 +16,7 @@ PLAIN_JOBS = [
     "rfm_tier_profiles", "score_segments", "one_hot_segments", "approx_tier_quartiles",
     "segment_migration", "next_purchase_class", "purchase_cadence", "next_purchase_dataset",
     "train_test_split", "baseline_next_purchase_report", "future_revenue", "ltv_dataset",
-    "trim_outliers", "ltv_feature_correlations", "label_correlations",
+    "trim_outliers", "ltv_feature_correlations", "label_correlations", "ltv_by_cohort",
     "approx_future_revenue_p99", "quarantine_feed_rows", "upsert_feed_into_lines",
     "dedupe_double_loaded_files", "feed_backlog", "reconcile_loaded_files",
     "late_lines_by_delivery",

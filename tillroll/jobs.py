@@ -281,6 +281,11 @@ def future_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.future_revenue(read_invoice_lines(spark, tables_dir))
 
 
+def ltv_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Future revenue and return rate of history customers by first-purchase month."""
+    return ltv.ltv_by_cohort(read_invoice_lines(spark, tables_dir))
+
+
 def future_revenue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History customers per future-revenue bin of 100, below 10000."""
     return ltv.future_revenue_histogram(_ltv_base(spark, tables_dir))

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import HOME_MARKET, in_window, is_market, line_revenue
+from tillroll.functions.columns import (HOME_MARKET, in_window, is_market, line_revenue,
+                                        ts_literal, year_month)
 from tillroll.operators.kmeans import Clustering, fit_kmeans_1d
 from tillroll.operators.models import HoldoutResult, holdout_fit, predict
 from tillroll.operators.stats import (correlation_matrix, correlations_with, exact_quantiles,
@@ -67,6 +68,35 @@ def ltv_base(lines: DataFrame, history: Sequence[str] = HISTORY,
                             "revenue", "future_revenue")
 
 
+def ltv_by_cohort(lines: DataFrame, history: Sequence[str] = HISTORY,
+                  horizon: Sequence[str] = HORIZON, market: str = HOME_MARKET) -> DataFrame:
+    """Future revenue of history customers by the month of their first purchase.
+
+    A customer's cohort is the month of their first home-market purchase
+    before the horizon.  Per cohort: history customers, those who bought again
+    in the horizon, and the total and mean horizon revenue (0 for customers
+    who did not return).  One conditional aggregate per customer, then a small
+    aggregate per cohort month.
+    """
+    ts = F.col("invoice_ts")
+    before = ts < ts_literal(horizon[0])
+    in_hist = in_window(ts, *history)
+    in_hor = in_window(ts, *horizon)
+    per = (lines.filter(is_market(market) & F.col("customer_id").isNotNull()
+                        & (ts < ts_literal(horizon[1])))
+           .groupBy("customer_id").agg(
+               F.min(F.when(before, ts)).alias("first_ts"),
+               F.count(F.when(in_hist, 1)).alias("history_lines"),
+               F.count(F.when(in_hor, 1)).alias("horizon_lines"),
+               F.coalesce(F.sum(F.when(in_hor, line_revenue())), F.lit(0.0)).alias("future_revenue")))
+    return (per.filter(F.col("history_lines") > 0)
+            .groupBy(year_month("first_ts").alias("cohort_month")).agg(
+                F.count(F.lit(1)).alias("customers"),
+                F.count(F.when(F.col("horizon_lines") > 0, 1)).alias("returning_customers"),
+                F.sum("future_revenue").alias("future_revenue"),
+                F.avg("future_revenue").alias("mean_future_revenue")))
+
+
 def future_revenue_histogram(base: DataFrame, width: float = 100.0,
                              below: float = 10000.0) -> DataFrame:
     return histogram(base, "future_revenue", width, below, integral=False)
@@ -239,3 +269,18 @@ def score_current_customers(lines: DataFrame, model, months: int = 3,
         "predicted_cluster",
         (F.lit(LTV_TIERS) - F.col("predicted_cluster")).alias("priority"),
     ).orderBy(F.col("predicted_cluster").desc(), F.col("revenue").desc(), "customer_id")
+
+LTV_BY_COHORT_SQL = f"""
+WITH c AS (
+  SELECT customer_id,
+         MIN(invoice_ts) FILTER (WHERE invoice_ts < '2011-06-01') AS first_ts,
+         COUNT(*) FILTER (WHERE invoice_ts >= '2011-03-01' AND invoice_ts < '2011-06-01') AS h,
+         COUNT(*) FILTER (WHERE invoice_ts >= '2011-06-01' AND invoice_ts < '2011-12-01') AS f,
+         COALESCE(SUM(quantity * unit_price) FILTER (WHERE invoice_ts >= '2011-06-01'
+                                                     AND invoice_ts < '2011-12-01'), 0) AS fr
+  FROM invoice_lines WHERE {_HOME} AND invoice_ts < '2011-12-01' GROUP BY 1)
+SELECT CAST(year(first_ts) * 100 + month(first_ts) AS INTEGER) AS cohort_month,
+       COUNT(*) AS customers, COUNT(*) FILTER (WHERE f > 0) AS returning_customers,
+       SUM(fr) AS future_revenue, AVG(fr) AS mean_future_revenue
+FROM c WHERE h > 0 GROUP BY 1
+"""
