@@ -13,7 +13,8 @@ Layout:
   correlations, splits, classification metrics, upserts).
 * ``plans``     -- the analyses themselves, as DataFrame -> DataFrame functions.
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
-* ``jobs``      -- one entry point per analysis taking ``(spark, tables_dir)``.
+* ``jobs``      -- one entry point per analysis taking ``(spark, tables_dir)``;
+  ``python -m tillroll`` lists and runs them from the command line.
 """
 
 __version__ = "0.1.0"
