@@ -205,13 +205,18 @@ def customer_rfm_state_stream(spark: SparkSession, landing: str, output: str, ch
                               market: str = HOME_MARKET, files_per_trigger: int = 100,
                               available_now: bool = True,
                               processing_time: str | None = None,
-                              query_name: str | None = None) -> StreamingQuery:
+                              query_name: str | None = None,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Per-customer last purchase, line count and revenue, kept in Spark's state store.
 
     A streaming aggregation in update mode keeps one state row per customer
     (checkpointed with the query); each batch appends the customers it
     changed, with their full current values, to ``<output>/state``.  No line
     is ever dropped for lateness: the aggregation has no watermark.
+
+    ``state_partitions`` sizes the state store on the query's first start
+    (later restarts keep the checkpoint's count); by default the session's
+    shuffle partitions apply.
     """
     stream = arrivals(spark, landing, INVOICE_LINES, files_per_trigger)
     state = (stream.filter(is_market(market) & F.col("customer_id").isNotNull())
@@ -232,7 +237,15 @@ def customer_rfm_state_stream(spark: SparkSession, landing: str, output: str, ch
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def customer_rfm_state_result(spark: SparkSession, output: str) -> DataFrame:
