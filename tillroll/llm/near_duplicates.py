@@ -159,8 +159,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .mapInPandas(sign, f"id {kind}, key binary, n long, signature binary, bag binary"))
     texts = signed.select("id", "key").distinct()
     # One document stands for all with the same words.
-    chosen = texts.groupBy("key").agg(F.min("id").alias("id"))
-    distinct = signed.where("n > 0").join(chosen, ["key", "id"], "left_semi").dropDuplicates(["key"])
+    distinct = (signed.groupBy("key").agg(F.min(F.struct("id", "n", "signature")).alias("first"))
+                .select("key", "first.*"))
+    chosen = distinct.select("key", "id")
+    distinct = distinct.where("n > 0")
 
     # The last byte of a register is enough to compare two texts; a band's key takes all.
     bands = distinct.select("id", F.posexplode(F.array(*[
@@ -176,13 +178,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .join(distinct.select("id", short.alias("short")), "id")
               .groupBy("pos", "col", "pair").agg(F.collect_list(F.struct("id", "short")).alias("members")))
     links = groups.mapInPandas(join_groups, f"a {kind}, b {kind}")
-    links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    links = durable(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     @F.pandas_udf("double")
     def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([overlap(x, y) for x, y in zip(a, b)], dtype=float)
 
-    held = distinct.select("id", "n", "bag")
+    linked = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "id")
+    held = durable(signed.select("id", "key", "n", "bag")
+                   .join(chosen.join(linked, "id"), ["id", "key"], "left_semi")
+                   .dropDuplicates(["id"]))
     verified = (links.join(held.selectExpr("id AS a", "n AS n_a", "bag AS bag_a"), "a")
                 .join(held.selectExpr("id AS b", "n AS n_b", "bag AS bag_b"), "b")
                 .where(F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b"))
