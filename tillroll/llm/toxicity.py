@@ -32,8 +32,8 @@ WORD = re.compile(r"\w+")
 WINDOW, STEP = 24, 20  # words in a window, and from one window to the next
 HIDDEN = 6
 INPUTS = 4  # numbers by which a word enters
-SAMPLE = 3000  # labelled documents of each kind to learn from
-SAMPLE_CHARS = 12_000_000  # characters of text to learn from
+SAMPLE = 2000  # labelled documents of each kind to learn from
+LONGEST = 20_000  # characters of the longest text to learn from
 EPOCHS = 12
 CHOOSE = (0, 2, 6)  # epochs that look for each document's worst window
 RATE = 0.02
@@ -137,7 +137,7 @@ class Network:
 class Frequencies:
     """How often words, or character sequences, occur in toxic and in clean documents."""
 
-    def __init__(self, texts: list[set[str]], labels: np.ndarray):
+    def __init__(self, texts: Iterator[set[str]], labels: np.ndarray):
         self.sizes = [int((labels == 0).sum()), int((labels == 1).sum())]
         toxic, clean = Counter(), Counter()
         for own, label in zip(texts, labels):
@@ -190,8 +190,9 @@ class Scorer:
             return self
         random = np.random.default_rng(3)
         cut = [WORD.findall(t.lower()) for t in texts]
-        self.words = Frequencies([set(w) for w in cut], labels)
-        self.parts = Frequencies([{s for w in set(own) for s in sequences(w)} for own in cut], labels)
+        self.words = Frequencies((set(w) for w in cut), labels)
+        self.parts = Frequencies(
+            ({s for w in set(own) for s in sequences(w)} for own in cut), labels)
         met = dict.fromkeys((w, label) for own, label in zip(cut, labels.tolist()) for w in own)
         place = {word: i for i, word in enumerate(met)}
         table = np.array([self.vector(*word) for word in met] + [(0.0,) * INPUTS], np.float32)
@@ -264,19 +265,6 @@ class Scorer:
         return sigmoid(best)
 
 
-def train(labelled: DataFrame) -> Scorer:
-    """Train on at most SAMPLE documents of each kind; columns text and toxic (0 or 1).
-
-    Which ones are taken depends on a hash of the text alone.
-    """
-    text = F.coalesce("text", F.lit(""))
-    rows = [labelled.where(F.col("toxic") == kind).select(text.alias("text"), "toxic")
-            .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toPandas() for kind in (1, 0)]
-    sample = pd.concat(rows).sample(frac=1, random_state=1)
-    sample = sample[sample["text"].str.len().cumsum() <= SAMPLE_CHARS]
-    return Scorer().fit(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=int))
-
-
 def score(docs: DataFrame, scorer: Scorer, text_column: str = "text", name: str = "score") -> DataFrame:
     """Add the toxicity of ``text_column``, from 0 to 1, as column ``name``."""
     sent = docs.sparkSession.sparkContext.broadcast(scorer)
@@ -291,10 +279,18 @@ def score(docs: DataFrame, scorer: Scorer, text_column: str = "text", name: str
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Train on the labelled documents that are not held out for testing."""
-    known = (labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-             .where("toxic IS NOT NULL"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    """Train on labelled documents that are not held out for testing.
+
+    At most SAMPLE documents of each kind are taken, of up to LONGEST characters each.
+    """
+    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(SAMPLE) for kind in (0, 1)]
+    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+              .where(F.length("text") <= LONGEST)
+              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # 2 * SAMPLE rows at most
+              .select("text", "toxic").toPandas().sort_values(["text", "toxic"]))
+    return Scorer().fit(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=int))
 
 
 def held_out(doc_id: Column) -> Column:
