@@ -41,7 +41,7 @@ el en y los del se las por con no su al lo como para
 """.split())
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=200_000)
 def is_anchor(word: str) -> bool:
     return word in COMMON or crc32(word.encode()) % 16 == 0
 

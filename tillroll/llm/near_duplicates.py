@@ -41,8 +41,9 @@ from tillroll.sources.tables import table_path
 SIMILAR = 0.8
 BANDS, ROWS = 24, 4  # a pair of overlap 0.8 misses every band in 3 of a million cases
 REGISTERS = BANDS * ROWS
-FLOOR = 0.55  # agreement of signatures below which a pair can't be similar (six deviations)
+FLOOR = 0.62  # agreement of signatures below which a pair is hardly similar (over four deviations)
 NEXT = 4  # links of each member besides the tree's
+MARKS = 1 << 26  # bits of the bitmap that marks linked documents
 BLOCK = 512  # members of a group handled at once, or twice as many from two blocks
 
 
@@ -89,21 +90,49 @@ def signatures(number: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts
     return out
 
 
+def word_key(words: list[str], text: str | None) -> bytes:
+    """Equal for texts with the same words, or for equal texts without words."""
+    return hashlib.md5((" ".join(words) if words else f"\n{text or ''}").encode()).digest()
+
+
 def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Key (equal for equal word sequences), signature and bag of each text."""
+    """Key, number of shingles and signature of each text."""
     for batch in batches:
         for part in pieces_of(batch):
             texts = part["text"].tolist()
             number, shingle, count, words = bags(texts)
             registers = signatures(number, shingle, count, len(texts))
-            bag = np.repeat(shingle.astype("<u4"), count)
-            ends = np.cumsum(np.bincount(number, count, len(texts)).astype(int))
-            keys = [hashlib.md5((" ".join(w) if w else f"\n{t or ''}").encode()).digest()
-                    for w, t in zip(words, texts)]
             yield pd.DataFrame({
-                "id": part["id"].to_numpy(), "key": keys, "n": np.diff(ends, prepend=0),
-                "signature": [r.astype(np.uint32).tobytes() for r in registers],
-                "bag": [b.tobytes() for b in np.split(bag, ends[:-1])]})
+                "id": part["id"].to_numpy(), "key": list(map(word_key, words, texts)),
+                "n": np.bincount(number, count, len(texts)).astype(int),
+                "signature": [r.astype(np.uint32).tobytes() for r in registers]})
+
+
+def bag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Key and shingles, sorted and with repeats, of each text."""
+    for batch in batches:
+        for part in pieces_of(batch):
+            texts = part["text"].tolist()
+            number, shingle, count, words = bags(texts)
+            ends = np.bincount(number, count, len(texts)).astype(int).cumsum()
+            own = np.split(np.repeat(shingle.astype("<u4"), count), ends[:-1])
+            yield pd.DataFrame({"id": part["id"].to_numpy(), "key": list(map(word_key, words, texts)),
+                                "n": np.diff(ends, prepend=0), "bag": [b.tobytes() for b in own]})
+
+
+def likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is among ``ids``, and a few others.
+
+    The ids are marked in a bitmap of fixed size (MARKS bits) that all workers get, so rows are
+    dropped where they are read.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marks = (ids.groupBy(F.bitmap_bucket_number(spot).alias("page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("marks")))
+    place = F.bitmap_bit_position(spot).cast("int")
+    byte = F.conv(F.hex(F.substr("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (rows.withColumn("page", F.bitmap_bucket_number(spot)).join(F.broadcast(marks), "page")
+            .where(F.getbit(byte.cast("long"), place % 8) == 1).select(rows.columns))
 
 
 def spanning_tree(signatures: np.ndarray) -> list[tuple[int, int]]:
@@ -154,13 +183,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     similar: float = SIMILAR) -> DataFrame:
     """The class of each document: ``id_column`` and class_id, the least id of the class."""
     kind = docs.schema[id_column].dataType.simpleString()
-    signed = durable(
-        docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-        .mapInPandas(sign, f"id {kind}, key binary, n long, signature binary, bag binary"))
+    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    signed = durable(rows.mapInPandas(sign, f"id {kind}, key binary, n long, signature binary"))
     texts = signed.select("id", "key").distinct()
     # One document stands for all with the same words.
-    distinct = (signed.groupBy("key").agg(F.min(F.struct("id", "n", "signature")).alias("first"))
-                .select("key", "first.*"))
+    distinct = durable(signed.groupBy("key")
+                       .agg(F.min(F.struct("id", "n", "signature")).alias("first"))
+                       .select("key", "first.*"))
     chosen = distinct.select("key", "id")
     distinct = distinct.where("n > 0")
 
@@ -185,11 +214,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pd.Series([overlap(x, y) for x, y in zip(a, b)], dtype=float)
 
     linked = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "id")
-    held = durable(signed.select("id", "key", "n", "bag")
-                   .join(chosen.join(linked, "id"), ["id", "key"], "left_semi")
-                   .dropDuplicates(["id"]))
-    verified = (links.join(held.selectExpr("id AS a", "n AS n_a", "bag AS bag_a"), "a")
-                .join(held.selectExpr("id AS b", "n AS n_b", "bag AS bag_b"), "b")
+    held = durable(likely_in(rows, linked).mapInPandas(
+        bag, f"id {kind}, key binary, n long, bag binary"))
+
+    def side(name: str) -> DataFrame:
+        """The shingles of one end of the links: those of the text that stood for its words."""
+        return (held.join(chosen, ["id", "key"], "left_semi")
+                .selectExpr(f"id AS {name}", f"n AS n_{name}", f"bag AS bag_{name}"))
+
+    verified = (links.join(side("a"), "a").join(side("b"), "b")
                 .where(F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b"))
                 .where(likeness("bag_a", "bag_b") >= similar).select("a", "b"))
     copies = texts.join(chosen.withColumnRenamed("id", "first"), "key")

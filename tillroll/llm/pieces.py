@@ -32,7 +32,7 @@ from tillroll.sources.tables import table_path
 
 SPACE = "▁"  # how the vocabulary writes a space
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_CHUNKS = 400_000  # chunks a worker remembers before it starts anew
+CACHED_CHUNKS = 200_000  # chunks a worker remembers before it starts anew
 CACHED_LENGTH = 64  # longer chunks are rarely met twice
 
 
@@ -64,7 +64,7 @@ class PieceEncoder:
             if self.merged(piece) == [piece]:  # others never appear in an encoding
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = lru_cache(maxsize=200_000)(self._fits)
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:

@@ -10,7 +10,7 @@ import pandas as pd
 
 WORD = re.compile(r"\w+")
 WIDTH = 5  # words in a shingle
-CHARS = 4_000_000  # text handled at once
+CHARS = 2_000_000  # text handled at once
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ EPOCHS = 12
 CHOOSE = (0, 2, 6)  # epochs that look for each document's worst window
 RATE = 0.02
 CHARACTERS = 4  # length of a character sequence, word ends included
-REMEMBERED = 500_000  # words of which a worker keeps the input
+REMEMBERED = 200_000  # words of which a worker keeps the input
 BATCH = 4096  # windows scored at once
 
 
