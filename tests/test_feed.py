@@ -163,7 +163,7 @@ def test_upsert_and_restart_laws(spark, sf001):
         if k[0] in pending:
             assert got[k] == 1
     assert all(n == 1 for k, n in got.items() if k[0] in pending)
-    log = spark.table("feed_loads")
+    log = spark.table("tillroll.feed_loads")
     second = feed_plan.restart_interrupted_loads(restarted, log, read_invoice_feed(spark, sf001))
     assert _key_counts(second) == got
 
@@ -182,12 +182,12 @@ def test_append_feed_is_idempotent(spark, sf001, scratch):
 def test_ingest_then_reconcile(spark, sf001):
     lines = read_invoice_lines(spark, sf001)
     jobs.ingest_invoice_feed(spark, sf001)
-    appended = spark.table("invoice_lines_appended")
+    appended = spark.table("tillroll.invoice_lines_appended")
     files = {r.file_name for r in appended.select("file_name").distinct().collect()}
     assert files
     merged = lines.unionByName(appended)
     report = {r.file_name: r for r in
-              feed_plan.reconcile_loaded_files(spark.table("feed_loads"), merged).collect()}
+              feed_plan.reconcile_loaded_files(spark.table("tillroll.feed_loads"), merged).collect()}
     for f in files:
         assert report[f].status in ("ok", "duplicated"), report[f]
         assert report[f].logged_rows == report[f].distinct_lines

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.test_rfm import fixture_lines
 from tillroll.functions.columns import gap_class, segment_label
-from tillroll.operators.joins import join_small
 from tillroll.operators.stats import exact_quantiles, grouped_summary
 from tillroll.plans import monthly
 
@@ -63,19 +62,8 @@ def test_monthly_fixture_revenue_and_growth(spark):
     assert growth[202007] == pytest.approx(1.0 / 9.0 - 1.0)
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_join_small_both_paths(spark, limit):
-    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
-    out = join_small(big, small, "k", limit=limit)
-    assert sorted((r.k, r.name) for r in out.collect()) == sorted(
-        [(0, "a")] * 10 + [(1, "b")] * 10)
-    if limit:
-        assert "BroadcastExchange" in out._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("accuracy,per_task", [(10, 0), (100_000, 0), (10_000, 10 ** 6)])
-def test_exact_quantiles_match_numpy(spark, accuracy, per_task):
+@pytest.mark.parametrize("accuracy", [10, 10_000, 100_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     import random
 
     import numpy as np
@@ -88,8 +76,7 @@ def test_exact_quantiles_match_numpy(spark, accuracy, per_task):
             rows.append((g, x))
     df = spark.createDataFrame(rows, "g int, x double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy,
-                                              distinct_per_task=per_task).collect()}
+    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy).collect()}
     for g in range(4):
         xs = np.array([x for gg, x in rows if gg == g])
         assert got[g] == pytest.approx(list(np.quantile(xs, qs)), rel=1e-12, abs=1e-12)

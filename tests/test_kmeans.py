@@ -66,9 +66,7 @@ def test_assignment_ties_go_lower(spark):
     assert got == [0, 1]
 
 
-def test_bucket_summary_path_reaches_exact_fixed_point(spark, monkeypatch):
-    from tillroll.operators import kmeans
-    monkeypatch.setattr(kmeans, "SUMMARY_LIMIT", 10)
+def test_skewed_values_reach_an_exact_fixed_point(spark):
     rnd = random.Random(7)
     xs = [round(rnd.lognormvariate(5, 2) * rnd.choice([1, 1, 1, -1]), 2) for _ in range(400)]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "id long, x double")

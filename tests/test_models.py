@@ -55,9 +55,9 @@ def test_next_purchase_prediction(spark, sf001):
 
 def test_scoring_uses_the_registered_model(spark, sf001):
     first = jobs.score_current_customers_ltv(spark, sf001)
-    registry = spark.table("ltv_models").filter(F.col("trained_on") == sf001).count()
+    registry = spark.table("tillroll.ltv_models").filter(F.col("trained_on") == sf001).count()
     second = jobs.score_current_customers_ltv(spark, sf001)
-    assert spark.table("ltv_models").filter(F.col("trained_on") == sf001).count() == registry
+    assert spark.table("tillroll.ltv_models").filter(F.col("trained_on") == sf001).count() == registry
     a = {r.customer_id: r.predicted_cluster for r in first.collect()}
     b = {r.customer_id: r.predicted_cluster for r in second.collect()}
     assert a == b and a

@@ -55,7 +55,7 @@ def test_refresh_profiles_upsert(spark, sf001):
             assert r.updated_at != stored.get(cid, r).updated_at or cid not in stored
         else:
             assert tuple(r) == tuple(stored[cid])
-    assert "customer_profiles" in {t.name for t in spark.catalog.listTables()}
+    assert "customer_profiles" in {t.name for t in spark.catalog.listTables("tillroll")}
 
 
 def test_segment_migration_counts(spark, sf001):

@@ -7,6 +7,7 @@ code generation and never cross into Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def ts_literal(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def ts_value(value: datetime | None) -> Column:
+    """A zone-less timestamp read from a table, as a literal; no time zone has a say in it."""
+    return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(ts: str | Column, start: str, end: str) -> Column:
     """Half-open time window ``start <= ts < end``."""
     t = col(ts)

@@ -20,7 +20,7 @@ from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import ltv, monthly, next_purchase, profiles, rfm
 from tillroll.session import durable
-from tillroll.sources.sinks import output_base, publish_table
+from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
 from tillroll.sources.csv_feed import rejected_lines, typed_lines
 from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profiles,
                                      read_feed_loads, read_invoice_feed, read_invoice_lines)
@@ -364,15 +364,15 @@ def _register_model(spark: SparkSession, path: str, tables_dir: str) -> None:
     entry = spark.range(1).select(
         F.lit(path).alias("model_path"), F.lit(tables_dir).alias("trained_on"),
         F.localtimestamp().alias("fitted_at"))
-    if spark.catalog.tableExists(MODEL_REGISTRY):
-        entry = spark.table(MODEL_REGISTRY).unionByName(entry)
+    if spark.catalog.tableExists(f"{DATABASE}.{MODEL_REGISTRY}"):
+        entry = published(spark, MODEL_REGISTRY).unionByName(entry)
     publish_table(spark, entry, MODEL_REGISTRY)
 
 
 def _latest_model(spark: SparkSession, tables_dir: str):
-    if not spark.catalog.tableExists(MODEL_REGISTRY):
+    if not spark.catalog.tableExists(f"{DATABASE}.{MODEL_REGISTRY}"):
         return None
-    rows = (spark.table(MODEL_REGISTRY).filter(F.col("trained_on") == tables_dir)
+    rows = (published(spark, MODEL_REGISTRY).filter(F.col("trained_on") == tables_dir)
             .orderBy(F.col("fitted_at").desc()).limit(1).collect())
     return PipelineModel.load(rows[0].model_path) if rows else None
 

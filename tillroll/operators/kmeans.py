@@ -40,10 +40,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ITER = 300
-# Distinct values per feature summarised exactly; above this, log buckets.
-SUMMARY_LIMIT = 20_000
-# Bucket width on the asinh scale: about 1% relative resolution for large values.
-BUCKET_WIDTH = 0.01
+# Bucket width on the asinh scale: a thousandth of large values, and single whole numbers
+# below a thousand.  Doubles span some 1.4 million buckets; real features a few thousand.
+BUCKET_WIDTH = 0.001
 
 
 @dataclass(frozen=True)
@@ -90,29 +89,17 @@ def reduce_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def _summaries(reduced: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
     """Per feature: the number of distinct values and a bounded weighted summary.
 
-    The summary is ``(points, weights)`` -- the distinct values when there are
-    at most ``SUMMARY_LIMIT``, else the weighted means of log-scale buckets.
+    The summary is ``(points, weights)``: the weighted means of log-scale buckets.
     """
-    counts = {r.feature: r.d for r in reduced.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("d")).collect()}
-    distinct = {f: int(counts.get(f, 0)) for f in features}
-    small = [f for f in features if 0 < distinct[f] <= SUMMARY_LIMIT]
-    large = [f for f in features if distinct[f] > SUMMARY_LIMIT]
+    v, w = F.col("value"), F.col("weight")
+    rows = (reduced.groupBy("feature", F.floor(F.asinh(v) / F.lit(BUCKET_WIDTH)).alias("b"))
+            .agg(F.count(F.lit(1)).alias("d"), F.sum(w).alias("n"), F.sum(v * w).alias("s"))
+            .collect())
+    distinct = {f: sum(r.d for r in rows if r.feature == f) for f in features}
     out: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    if small:
-        rows = reduced.filter(F.col("feature").isin(small)).collect()
-        for f in small:
-            pts = sorted((r.value, r.weight) for r in rows if r.feature == f)
-            out[f] = (np.array([p for p, _ in pts]), np.array([w for _, w in pts], dtype=float))
-    if large:
-        v, w = F.col("value"), F.col("weight")
-        bucket = F.floor(F.asinh(v) / F.lit(BUCKET_WIDTH))
-        rows = (reduced.filter(F.col("feature").isin(large))
-                .groupBy("feature", bucket.alias("b"))
-                .agg(F.sum(w).alias("n"), F.sum(v * w).alias("s")).collect())
-        for f in large:
-            pts = sorted((r.s / r.n, float(r.n)) for r in rows if r.feature == f)
-            out[f] = (np.array([p for p, _ in pts]), np.array([n for _, n in pts]))
+    for f in features:
+        pts = sorted((r.s / r.n, float(r.n)) for r in rows if r.feature == f)
+        out[f] = (np.array([p for p, _ in pts]), np.array([n for _, n in pts]))
     return distinct, out
 
 
@@ -231,9 +218,9 @@ def fit_kmeans_1d(df: DataFrame, problems: Sequence[tuple[str, int]],
                     still.append(p)
                     centres[p] = new
             active = still
-        unfinished = [p for p in range(len(problems)) if centres[p] and p not in final]
-        if unfinished:
-            final.update(_cluster_stats(reduced, problems, centres, unfinished))
+        if active:
+            raise RuntimeError(f"no fixed point after {max_iter} passes: "
+                               f"{[problems[p] for p in active]}")
         out = []
         for p, (f, k) in enumerate(problems):
             st = final.get(p, {})

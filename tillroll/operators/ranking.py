@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_small
-
 
 def order_clusters(df: DataFrame, cluster: str, target: str, ascending: bool = True,
                    output: str | None = None) -> DataFrame:
     """Replace group ids by their rank (0 up) in the mean of ``target``.
 
     Equal means are ordered by the group value itself.  The rank table has one
-    row per group and is broadcast after a size check (``join_small``), so a
+    row per group, which adaptive execution broadcasts when it is small, so a
     group holding most rows does not become one hot partition.
     """
     means = df.filter(F.col(cluster).isNotNull()).groupBy(cluster).agg(
@@ -22,7 +20,7 @@ def order_clusters(df: DataFrame, cluster: str, target: str, ascending: bool = T
     ranks = means.select(cluster, (F.row_number().over(
         Window.orderBy(order, F.col(cluster).asc())) - 1).cast("int").alias("_rank"))
     out = output or cluster
-    joined = join_small(df, ranks, cluster)
+    joined = df.join(ranks, cluster)
     if out == cluster:
         return joined.drop(cluster).withColumnRenamed("_rank", cluster)
     return joined.withColumnRenamed("_rank", out)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import bin_start
-from tillroll.operators.joins import join_small
+from tillroll.session import durable
 
 
 def histogram(df: DataFrame, column: str, width: float, below: float | None = None,
@@ -27,25 +27,20 @@ def histogram(df: DataFrame, column: str, width: float, below: float | None = No
 
 
 SKETCH_ACCURACY = 10_000
-# Distinct values of one group that a single task may rank in memory.
-DISTINCT_PER_TASK = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
-                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY,
-                    distinct_per_task: int = DISTINCT_PER_TASK) -> DataFrame:
+                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per group.
 
     For sorted values ``x0..x(n-1)``, quantile ``q`` lies between ranks
     ``floor(q*(n-1))`` and ``ceil(q*(n-1))``.  Values are first counted per
-    ``(group, value)`` (a shuffle spread over the values).  When no group has
-    more than ``distinct_per_task`` distinct values, Spark's ``percentile``
-    with the counts as frequencies finishes in one pass.  Beyond that size,
-    no task is given a whole group: a mergeable sketch (``percentile_approx``)
-    brackets each target rank, and only the distinct values inside a bracket
-    -- about ``n / accuracy`` of them -- are ranked exactly, offset by the
-    count below the bracket; a bracket that misses its rank is widened and
-    tried again.
+    ``(group, value)`` (a shuffle spread over the values).  No task is given a
+    whole group: a mergeable sketch (``percentile_approx``) brackets each
+    target rank, and only the distinct values inside a bracket -- a few times
+    ``n / accuracy`` of them -- are ranked exactly, offset by the count below
+    the bracket.  The bracket is four times as wide as the sketch's error, and two
+    ranks more.
 
     Returns the group columns and ``_q``, the quantiles in the order of ``qs``.
     """
@@ -56,17 +51,12 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
         F.col("_v").isNotNull())
     counted = raw.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
     try:
-        widest = counted.groupBy(*group).count().agg(F.max("count")).first()[0]
-        if (widest or 0) <= distinct_per_task:
-            q = F.expr(f"percentile(_v, array({', '.join(repr(float(x)) for x in qs)}), _w)")
-            picked = counted.groupBy(*group).agg(q.alias("_q"))
-        else:
-            width = 4.0 / accuracy
-            while True:
-                picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
-                if ok or width >= 1.0:
-                    break
-                width = min(1.0, width * 16)
+        fewest = counted.groupBy(*group).agg(F.sum("_w").alias("n")).agg(F.min("n")).first()[0]
+        width = min(1.0, 4.0 / accuracy + 2.0 / (fewest or 1))
+        picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
+        if not ok:
+            raise RuntimeError("a quantile lies outside the error bound of its sketch")
+        picked = durable(picked)  # evaluated while the counts are held
         return picked.drop("_all") if ungrouped else picked
     finally:
         counted.unpersist()
@@ -86,16 +76,14 @@ def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group
     sketch_aggs = [F.count(F.lit(1)).alias("_n"),
                    F.percentile_approx("_v", probs, accuracy).alias("_b")]
     sketch = raw.groupBy(*group).agg(*sketch_aggs)
-    whole = width >= 1.0  # last resort: the bracket is the whole range
-    bounds = [F.lit(float("-inf")), F.lit(float("inf"))]
     targets = sketch.select(*group, F.explode(F.array(*[
         F.struct(F.lit(i).alias("qi"),
-                 (bounds[0] if whole else F.col("_b")[2 * i]).alias("lo"),
-                 (bounds[1] if whole else F.col("_b")[2 * i + 1]).alias("hi"),
+                 F.col("_b")[2 * i].alias("lo"),
+                 F.col("_b")[2 * i + 1].alias("hi"),
                  (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
         for i, q in enumerate(qs)])).alias("t")).select(*group, "t.*")
     targets = targets.withColumns({"r0": F.floor("pos"), "r1": F.ceil("pos")})
-    joined = join_small(counted, targets, group)
+    joined = counted.join(targets, group)
     in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     sums = joined.groupBy(*group, "qi").agg(
         F.coalesce(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_w"))), F.lit(0)).alias("below"),

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (HOME_MARKET, in_window, is_market, line_revenue,
-                                        segment_label, whole_days)
-from tillroll.operators.joins import join_small
+                                        segment_label, whole_days, ts_value)
 from tillroll.operators.kmeans import Clustering, elbow, fit_kmeans_1d
 from tillroll.operators.ranking import top_rows
 from tillroll.operators.stats import grouped_summary, histogram
@@ -54,10 +53,10 @@ def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     customers = durable(customers)
     if by:
         anchors = customers.groupBy(*by).agg(F.max("last_purchase_ts").alias("_anchor"))
-        joined = join_small(customers, anchors, list(by))
+        joined = customers.join(anchors, list(by))
     else:
         anchor = customers.agg(F.max("last_purchase_ts")).first()[0]
-        joined = customers.withColumn("_anchor", F.lit(anchor).cast("timestamp_ntz"))
+        joined = customers.withColumn("_anchor", ts_value(anchor))
     return joined.withColumn("recency", whole_days("last_purchase_ts", "_anchor")).drop("_anchor")
 
 

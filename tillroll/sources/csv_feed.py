@@ -31,14 +31,15 @@ FIELD_COUNT = len(HEADER)
 # line is prefixed with a comma, so every field has one.  Possessive
 # quantifiers keep the regex engine from stacking a frame per character, so
 # fields thousands of characters long are fine.
-FIELD_PATTERN = r',(?:"((?:[^"]++|"")*+)(?:"([^,]*+)|$)|([^,]*+))'
+FIELD_PATTERN = r',(?:"((?:[^"]++|"")*+)(?:"([^,]*+)|\z)|([^,]*+))'
 
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-QUANTITY = r"^-?\d+$"
-PRICE = r"^-?\d+(\.\d+)?$"
-CUSTOMER = r"^(\d+)(\.0)?$"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+QUANTITY = r"^-?\d+\z"
+PRICE = r"^-?\d+(\.\d+)?\z"
+CUSTOMER = r"^(\d+)(\.0)?\z"
 
+# Patterns end in \z: $ would let a line-break character at the end pass.
 REASONS = ("field_count", "invoice_no", "date", "quantity", "price", "customer")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import _join, run_dir, warehouse_dir
 
 OUTPUT_ROOT = "tillroll"
+DATABASE = "tillroll"  # of published tables
 
 
 def output_base(spark: SparkSession, base: str | None = None) -> str:
@@ -36,20 +37,31 @@ def write_snapshot(spark: SparkSession, df: DataFrame, name: str,
     return write_table(df, run_dir(output_base(spark, base), name), partition_by)
 
 
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest snapshot of a published table."""
+    return spark.table(f"{DATABASE}.{name}")
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str,
                   base: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Write a snapshot of ``df`` and make catalog table ``name`` read it.
+    """Write a snapshot of ``df`` and make table ``name`` of the library's database read it.
 
-    The previous snapshot's files stay where they are; only the catalog entry
-    (an external table, whose drop never deletes data) moves.
+    Tables outside that database are never touched.  Inside it, the previous snapshot's files
+    stay where they are; only the catalog entry (an external table, whose drop never deletes
+    data) moves.  An entry that is not an external table was made by someone else and stays.
     """
     path = write_snapshot(spark, df, name, base, partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    table = f"{DATABASE}.{name}"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} was not made by this library and is not replaced")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-    return spark.table(name)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return published(spark, name)
 
 
 def append_to_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import HOME_MARKET, is_market, line_revenue, whole_days
-from tillroll.operators.joins import join_small
+from tillroll.functions.columns import HOME_MARKET, is_market, line_revenue, ts_value, whole_days
 from tillroll.plans import feed as feed_plan
 from tillroll.sources.csv_feed import rejected_lines, typed_lines
 from tillroll.sources.sinks import append_to_table
@@ -109,11 +108,11 @@ def _flag_late(batch: DataFrame, latest_before, lateness_days: int) -> DataFrame
     per_arrival = batch.groupBy("received_at").agg(F.max("invoice_ts").alias("_mx"))
     running = F.max("_mx").over(Window.orderBy("received_at")
                                 .rowsBetween(Window.unboundedPreceding, -1))
-    prev = F.lit(latest_before).cast("timestamp_ntz")
+    prev = ts_value(latest_before)
     marks = per_arrival.select("received_at", F.greatest(running, prev).alias("_latest"))
     watermark = F.col("_latest") - F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     day_end = F.to_date("invoice_ts").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAYS")
-    return (join_small(batch, marks, "received_at")
+    return (batch.join(marks, "received_at")
             .withColumn("late", F.coalesce(day_end <= watermark, F.lit(False))))
 
 
@@ -256,7 +255,7 @@ def customer_rfm_state_result(spark: SparkSession, output: str) -> DataFrame:
     latest = log.groupBy("customer_id").agg(
         F.max_by(F.struct("last_purchase_ts", "frequency", "revenue"), "batch_id").alias("s"))
     current = latest.select("customer_id", "s.*")
-    anchor = F.lit(current.agg(F.max("last_purchase_ts")).first()[0]).cast("timestamp_ntz")
+    anchor = ts_value(current.agg(F.max("last_purchase_ts")).first()[0])
     return current.select(
         "customer_id", "last_purchase_ts",
         whole_days("last_purchase_ts", anchor).alias("recency"), "frequency", "revenue")
