@@ -15,7 +15,6 @@ rows, null ids and further columns don't matter.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -32,7 +31,7 @@ from tillroll.sources.tables import table_path
 
 SPACE = "▁"  # how the vocabulary writes a space
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_CHUNKS = 200_000  # chunks a worker remembers before it starts anew
+CACHED_CHUNKS = 200_000  # chunks a worker remembers
 CACHED_LENGTH = 64  # longer chunks are rarely met twice
 
 
@@ -64,7 +63,7 @@ class PieceEncoder:
             if self.merged(piece) == [piece]:  # others never appear in an encoding
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.fits = lru_cache(maxsize=200_000)(self._fits)
+        self.fits = lru_cache(maxsize=500_000)(self._fits)
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -107,9 +106,8 @@ class PieceEncoder:
                 i = self.ids.get(piece)
                 ids += [i] if i is not None else [self.bytes[b] for b in piece.encode()]
             out = np.array(ids, "<u4").tobytes()
-            if len(chunk) <= CACHED_LENGTH:
-                if len(self.known) >= CACHED_CHUNKS:
-                    self.known.clear()
+            # The first chunks met, mostly frequent ones, stay.
+            if len(chunk) <= CACHED_LENGTH and len(self.known) < CACHED_CHUNKS:
                 self.known[chunk] = out
         return out
 

@@ -247,8 +247,6 @@ class Scorer:
         """The highest window score of each text."""
         if not self.trained or not len(texts):
             return np.zeros(len(texts))
-        if len(self.index) > REMEMBERED:
-            self.forget()
         flat, lengths = [], []
         for text in texts:
             words = WORD.findall((text or "").lower())
@@ -260,6 +258,8 @@ class Scorer:
             flat += map(self.index.__getitem__, words)
             lengths.append(len(words))
         doc, start, size = windows(np.array(lengths))
+        while len(self.index) > REMEMBERED:  # the first words met, mostly frequent ones, stay
+            self.index.popitem()
         best = np.full(len(texts), -np.inf)
         np.maximum.at(best, doc, self.logits(self.inputs, np.array(flat + [0]), start, size))
         return sigmoid(best)
