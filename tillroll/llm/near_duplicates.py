@@ -164,7 +164,8 @@ def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, j in spanning_tree(own.reshape(len(ids), REGISTERS)):
                 a.append(ids[i])
                 b.append(ids[j])
-        yield pd.DataFrame({"a": a, "b": b})
+        if a:  # Spark can't take a frame without rows if ids are strings
+            yield pd.DataFrame({"a": a, "b": b})
 
 
 def overlap(a: bytes, b: bytes) -> float:

@@ -37,7 +37,8 @@ def pretoken_pieces(texts: DataFrame, name: str) -> DataFrame:
             seen = Counter()
             for text in batch["text"]:
                 seen.update(chunks(text or ""))
-            yield pd.DataFrame({"pretoken": list(seen), "n": list(seen.values())})
+            if seen:  # Spark can't take a frame without rows that has a string column
+                yield pd.DataFrame({"pretoken": list(seen), "n": list(seen.values())})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         library = encoder(name).library
