@@ -23,6 +23,7 @@ ORACLES = [
     ("monthly_metrics_by_market", monthly.MONTHLY_METRICS_BY_MARKET_SQL, ["country", "year_month"]),
     ("returns_by_month", monthly.RETURNS_BY_MONTH_SQL, ["year_month"]),
     ("cohort_retention", monthly.COHORT_RETENTION_SQL, ["cohort_month", "year_month"]),
+    ("monthly_customer_movements", monthly.MONTHLY_CUSTOMER_MOVEMENTS_SQL, ["year_month"]),
 ]
 
 
@@ -104,3 +105,15 @@ def test_monthly_plan_prunes_columns(spark, sf001):
     assert "description" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert df.filter(F.col("quantity").isNull()).count() == 0
+
+
+def test_customer_movements_over_a_gap(spark):
+    t = dt.datetime
+    rows = [("1", 1, t(2010, 12, 5), 1, 2.0, "United Kingdom"), ("2", 2, t(2010, 12, 6), 1, 3.0, "United Kingdom"),
+            ("3", 1, t(2011, 2, 1), 1, 5.0, "United Kingdom"), ("4", 3, t(2011, 2, 1), 1, 7.0, "United Kingdom"),
+            ("5", 9, t(2011, 5, 1), 1, 7.0, "France"), ("6", None, t(2011, 5, 1), 1, 7.0, "United Kingdom")]
+    got = monthly.monthly_customer_movements(_lines(spark, rows)).orderBy("year_month").collect()
+    assert [tuple(r) for r in got] == [(201012, 2, 2, 0, 0, 0, None, 5.0, 0.0),
+                                       (201101, 0, 0, 0, 0, 2, 0.0, 0.0, 0.0),
+                                       (201102, 2, 1, 0, 1, 0, None, 7.0, 5.0)]
+    assert monthly.monthly_customer_movements(_lines(spark, rows[4:])).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
-from tillroll.plans import ltv, monthly, next_purchase, profiles, rfm
+from tillroll.plans import ltv, monthly, next_purchase, products, profiles, rfm
 from tillroll.session import durable
 from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
 from tillroll.sources.csv_feed import rejected_lines, typed_lines
@@ -74,6 +74,21 @@ def returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.returns_by_month(read_invoice_lines(spark, tables_dir))
 
 
+def monthly_customer_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the number of active home-market customers changed from month to month."""
+    return monthly.monthly_customer_movements(read_invoice_lines(spark, tables_dir))
+
+
+def match_returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon each returned product came back, and which returns have no purchase on record."""
+    return products.match_returns_to_purchases(read_invoice_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found together in at least one basket of a hundred."""
+    return products.products_bought_together(read_invoice_lines(spark, tables_dir))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers of each first-purchase-month cohort active in each later month (home market)."""
     return monthly.cohort_retention(read_invoice_lines(spark, tables_dir))

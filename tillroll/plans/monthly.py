@@ -150,6 +150,43 @@ def _month_index(c: str) -> F.Column:
     return (F.col(c) / 100).cast("int") * 12 + F.col(c) % 100
 
 
+def monthly_customer_movements(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
+    """New, retained, reactivated and lost customers of one market per month, with their revenue.
+
+    Lines collapse to one row per customer and month first.  Months without lines between the
+    first and the last have a row too.
+    """
+    month = F.year("invoice_ts") * 12 + F.month("invoice_ts") - 1
+    spent = (_market_lines(lines, market).filter(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", month.alias("month")).agg(F.sum(line_revenue()).alias("revenue")))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    seen = spent.select("month", "revenue", F.lag("month").over(own).alias("before"),
+                        F.lead("month").over(own).alias("after"))
+    new = F.col("before").isNull()
+    counts = {"active_customers": F.count("*"), "new_customers": F.count_if(new),
+              "retained_customers": F.count_if(F.col("before") == F.col("month") - 1),
+              "staying": F.count_if(F.col("after") == F.col("month") + 1),
+              "new_revenue": F.sum(F.when(new, F.col("revenue")).otherwise(0.0)),
+              "existing_revenue": F.sum(F.when(new, 0.0).otherwise(F.col("revenue")))}
+    monthly = seen.groupBy("month").agg(*[c.alias(name) for name, c in counts.items()])
+    series = Window.orderBy("month")
+    until = F.coalesce(F.lead("month").over(series) - 1, F.col("month"))
+    monthly = (monthly.withColumn("until", until)
+               .withColumn("shown", F.explode(F.sequence("month", "until")))
+               .select(F.col("shown").alias("month"), *[
+                   F.when(F.col("shown") == F.col("month"), F.col(name)).otherwise(0).alias(name)
+                   for name in counts]))
+    lost = F.lag(F.col("active_customers") - F.col("staying"), 1, 0).over(series)
+    return monthly.select(
+        (F.floor(F.col("month") / 12) * 100 + F.col("month") % 12 + 1).cast("int").alias("year_month"),
+        "active_customers", "new_customers", "retained_customers",
+        (F.col("active_customers") - F.col("new_customers") - F.col("retained_customers"))
+        .alias("reactivated_customers"), lost.cast("bigint").alias("lost_customers"),
+        F.try_divide(F.col("retained_customers").cast("double"),
+                     F.lag("active_customers").over(series)).alias("retention_rate"),
+        "new_revenue", "existing_revenue")
+
+
 def cohort_retention(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
     """Customers of each first-purchase-month cohort active in each later month."""
     activity = (lines.filter(is_market(market) & F.col("customer_id").isNotNull())
@@ -281,3 +318,27 @@ SELECT invoice_no, customer_id, invoice_ts, quantity, unit_price, country,
        quantity * unit_price AS revenue
 FROM invoice_lines
 """
+
+MONTHLY_CUSTOMER_MOVEMENTS_SQL = """
+WITH active AS (
+  SELECT customer_id, date_trunc('month', invoice_ts) AS m, sum(quantity * unit_price) AS revenue
+  FROM invoice_lines WHERE country = 'United Kingdom' AND customer_id IS NOT NULL GROUP BY 1, 2
+), months AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM active
+), first AS (SELECT customer_id, min(m) AS f FROM active GROUP BY 1),
+counted AS (
+  SELECT months.m, count(a.customer_id) AS active_customers,
+         count(a.customer_id) FILTER (f = a.m) AS new_customers,
+         count(p.customer_id) AS retained_customers,
+         coalesce(sum(a.revenue) FILTER (f = a.m), 0) AS new_revenue,
+         coalesce(sum(a.revenue) FILTER (f < a.m), 0) AS existing_revenue
+  FROM months LEFT JOIN active a ON a.m = months.m LEFT JOIN first USING (customer_id)
+  LEFT JOIN active p ON p.customer_id = a.customer_id AND p.m = a.m - INTERVAL 1 MONTH
+  GROUP BY 1
+), before AS (SELECT *, lag(active_customers) OVER (ORDER BY m) AS previous FROM counted)
+SELECT CAST(100 * year(m) + month(m) AS INT) AS year_month, active_customers, new_customers,
+       retained_customers, active_customers - new_customers - retained_customers AS reactivated_customers,
+       coalesce(previous - retained_customers, 0) AS lost_customers,
+       retained_customers / nullif(previous, 0) AS retention_rate, new_revenue, existing_revenue
+FROM before
+"""
