@@ -15,6 +15,7 @@ without any words has one signature, of its characters.  Rows that repeat an id
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,6 +47,7 @@ def is_anchor(word: str) -> bool:
     return word in COMMON or crc32(word.encode()) % 16 == 0
 
 
+@lru_cache(maxsize=4)  # a document is met as the next one, then as itself
 def fingerprint(text: str | None) -> str:
     """The sorted 32-bit signatures of a text, base64."""
     found, first, second = set(), "", ""
@@ -120,25 +122,26 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id",
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("id"),
                         F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - half),
-                      F.substr("next_text", F.lit(1), half))
-    rows = (with_next(add_fingerprints(texts, "text", "fingerprint"), ["text", "fingerprint"])
-            .withColumn("n_chars", F.length("text").cast("long"))
-            .select("id", "n_chars", "fingerprint", "next_fingerprint", edited.alias("edited")))
     kind = docs.schema[id_column].dataType.simpleString()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = [fingerprint(t) for t in batch["edited"]]
-            yield batch[["id", "n_chars", "sha256", "fingerprint"]].assign(
-                edited_fingerprint=own, near_edited=list(map(likeness, batch["fingerprint"], own)),
-                near_next=list(map(likeness, batch["fingerprint"], batch["next_fingerprint"])))
-
-    return (rows.withColumn("sha256", F.sha2(F.col("edited").cast("binary"), 256))
-            .mapInPandas(compare, f"id {kind}, n_chars long, sha256 string, fingerprint string, "
+            out = []
+            for text, after in zip(batch["text"], batch["next_text"]):
+                half = len(text) // 2
+                edited = text[:len(text) - half] + after[:half]
+                own, other, changed = fingerprint(text), fingerprint(after), fingerprint(edited)
+                out.append((len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed,
+                            likeness(own, changed), likeness(own, other)))
+            if out:
+                yield pd.DataFrame(out, columns=names).assign(id=batch["id"].to_numpy())
+
+    names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    # Texts alone are moved; fingerprints are made where neighbours have met.
+    return (with_next(texts, ["text"])
+            .mapInPandas(compare, f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, "
                          "edited_fingerprint string, near_edited double, near_next double")
-            .withColumnsRenamed({"id": id_column, "sha256": "edited_sha256"}))
+            .withColumnRenamed("id", id_column))
 
 
 def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
