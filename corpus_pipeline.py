@@ -25,10 +25,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .select("doc.*"))
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add row_number, from each row's place in its Parquet file: the same whenever it is read."""
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(files)), "file long, file_path string")
+    return (docs.select("*", "_metadata.file_path", "_metadata.row_index")
+            .join(F.broadcast(numbers), "file_path")
+            .select(*docs.columns, (F.shiftleft("file", 40) + F.col("row_index")).alias("row_number")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each class of near duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """One document, the one with the least id if any has one, of each class of near duplicates."""
+    rows = number_rows(spark, docs)
+    classes = near_duplicates.near_duplicates(rows, "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    kept = (classes.join(rows.select("row_number", "doc_id"), "row_number")
+            .groupBy("class_id").agg(first.alias("first")).select("first.row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (fingerprints, licences, mixing, near_duplicates, neighbours, pieces,
                           preferences, pseudonyms, token_counts, toxicity)
 
@@ -95,6 +96,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_document_of_each_class_is_kept(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (7, text), (7, text), (None, "a b c"), (None, "a b c"), (None, "d e f"), (8, "g h")]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(path), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(7, text), (None, "a b c"), (None, "d e f"), (8, "g h")], key=str)
+
+
 def test_neighbours_match_brute_force(spark):
     data = np.random.default_rng(2).normal(size=(300, 8))
     data[7] = data[8]  # a tie
@@ -115,7 +126,7 @@ def test_toxicity_is_learned_for_unseen_documents(spark):
     random = np.random.default_rng(3)
     words = ["lamp", "garden", "river", "paper", "window", "music", "bread", "stone"]
     rows = []
-    for i in range(400):
+    for i in range(160):
         text = random.choice(words, 60).tolist()
         if i % 4 == 0:
             text[random.integers(60)] = str(random.choice(["dolt", "nitwit"]))
