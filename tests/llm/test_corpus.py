@@ -96,6 +96,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_variants_of_a_template(spark):
+    # Variants overlap by 0.75, but each has one partner with which it shares three more words.
+    template = " ".join(f"t{i}" for i in range(64))
+    texts = [f"{template} " + " ".join([f"p{i // 2}x{k}" for k in range(3)] + [f"v{i}x{k}" for k in range(7)])
+             for i in range(160)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(near_duplicates.near_duplicates(df).collect())
+    assert got == {i: i // 2 * 2 for i in range(160)}
+
+
+def test_near_duplicates_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (7, text), (5, f"{text} more"), (None, "a b c"), (None, f"{text} else"), (5, f"{text} more")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == [(5, 5), (7, 5), (None, 5), (None, 5), (None, None)]
+
+
 def test_one_document_of_each_class_is_kept(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (7, text), (7, text), (None, "a b c"), (None, "a b c"), (None, "d e f"), (8, "g h")]

@@ -18,9 +18,15 @@ next best links of each member make up for errors of the signatures.
 Large groups are taken as pairs of blocks, whose trees together hold the tree of the whole.
 Links are then verified on the shingles themselves, and linked texts form classes.
 
+Between classes.  Links that fail may have crowded out true ones, as among many variants of one
+template.  Texts that the links join, verified or not, are a family, which holds all pairs with
+similar signatures.  In families of several classes all texts are compared on their shingles; each
+text goes there once, or once for each pair of blocks, and only links that join classes come out.
+
 Texts with the same words are one text from the start, however many there are.  Null counts as
 empty; texts without words are duplicates only of equal texts.  Rows that share an id are one
-document, which belongs to the class of each of its texts.  An empty table gives an empty result.
+document, which belongs to the class of each of its texts; rows without an id are documents of
+their own, and their class has a null id if no other is in it.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -44,7 +50,7 @@ REGISTERS = BANDS * ROWS
 FLOOR = 0.62  # agreement of signatures below which a pair is hardly similar (over four deviations)
 NEXT = 4  # links of each member besides the tree's
 MARKS = 1 << 26  # bits of the bitmap that marks linked documents
-BLOCK = 512  # members of a group handled at once, or twice as many from two blocks
+BLOCK = 512  # members of a group or family handled at once, or twice as many from two blocks
 
 
 def bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
@@ -159,15 +165,50 @@ def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         a, b = [], []
         for members in batch["members"]:
-            ids = [m["id"] for m in members]
+            keys = [m["key"] for m in members]
             own = np.frombuffer(b"".join(m["short"] for m in members), np.uint8)
-            for i, j in spanning_tree(own.reshape(len(ids), REGISTERS)):
-                a.append(ids[i])
-                b.append(ids[j])
-        if a:  # Spark can't take a frame without rows if ids are strings
+            for i, j in spanning_tree(own.reshape(len(keys), REGISTERS)):
+                a.append(keys[i])
+                b.append(keys[j])
+        if a:
             yield pd.DataFrame({"a": a, "b": b})
 
 
+def join_classes(keys: list[bytes], roots: list[bytes], bags: list[bytes],
+                 similar: float) -> list[tuple[bytes, bytes]]:
+    """Links between similar texts that join their classes, found by comparing all texts."""
+    _, classes = np.unique([r.hex() for r in roots], return_inverse=True)
+    sizes = np.array([len(b) // 4 for b in bags])
+    ends = sizes.cumsum()
+    flat, text = np.frombuffer(b"".join(bags), "<u4").astype(np.uint64), np.repeat(np.arange(len(bags)), sizes)
+    # Repeats of a shingle count as different ones, so bags are compared as sets.
+    place = np.arange(len(flat))
+    first = np.append(True, (flat[1:] != flat[:-1]) | (text[1:] != text[:-1]))
+    repeat = place - np.maximum.accumulate(np.where(first, place, 0))
+    _, shingle = np.unique((flat << np.uint64(32)) | repeat.astype(np.uint64), return_inverse=True)
+    there, links = np.zeros(len(flat), np.uint8), []
+    for at in range(len(bags) - 1):
+        if (classes[at + 1:] == classes[at]).all():
+            continue
+        own = shingle[ends[at] - sizes[at]:ends[at]]
+        there[own] = 1
+        shared = np.add.reduceat(there[shingle[ends[at]:]], ends[at:-1] - ends[at], dtype=np.int64)
+        there[own] = 0
+        for other in np.flatnonzero(shared / (sizes[at] + sizes[at + 1:] - shared) >= similar) + at + 1:
+            if classes[other] != classes[at]:
+                links.append((keys[at], keys[other]))
+                classes[classes == classes[other]] = classes[at]
+    return links
+
+
+def in_blocks(key: str, count: str) -> Column:
+    """The pairs of blocks, among those of ``count`` members, that a member is in."""
+    blocks = F.ceil(F.col(count) / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64(key), blocks).cast("int")
+    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+
+
 def overlap(a: bytes, b: bytes) -> float:
     """Weighted Jaccard of two bags, each a sorted list of shingles with repeats."""
     both = np.sort(np.concatenate([np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")]))
@@ -186,54 +227,85 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     signed = durable(rows.mapInPandas(sign, f"id {kind}, key binary, n long, signature binary"))
-    texts = signed.select("id", "key").distinct()
-    # One document stands for all with the same words.
+    # One document stands for all with the same words, one with an id if there is any.
     distinct = durable(signed.groupBy("key")
-                       .agg(F.min(F.struct("id", "n", "signature")).alias("first"))
+                       .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n", "signature"))
+                            .alias("first"))
                        .select("key", "first.*"))
-    chosen = distinct.select("key", "id")
-    distinct = distinct.where("n > 0")
+    nodes = distinct.select("key", F.struct("unnamed", "id", "key").alias("node"))
+    texts = distinct.where("n > 0")
 
     # The last byte of a register is enough to compare two texts; a band's key takes all.
-    bands = distinct.select("id", F.posexplode(F.array(*[
+    bands = texts.select("key", F.posexplode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("signature", 16 * i + 1, 16)) for i in range(BANDS)])))
     met = bands.groupBy("pos", "col").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
-        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     short = F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS - 1)), lambda i: F.hex(
         F.substr("signature", i * 4 + 1, F.lit(1)))), ""))
-    groups = (bands.join(met, ["pos", "col"]).select("id", "pos", "col", F.explode(pairs).alias("pair"))
-              .join(distinct.select("id", short.alias("short")), "id")
-              .groupBy("pos", "col", "pair").agg(F.collect_list(F.struct("id", "short")).alias("members")))
-    links = groups.mapInPandas(join_groups, f"a {kind}, b {kind}")
+    groups = (bands.join(met, ["pos", "col"])
+              .select("key", "pos", "col", F.explode(in_blocks("key", "count")).alias("pair"))
+              .join(texts.select("key", short.alias("short")), "key")
+              .groupBy("pos", "col", "pair").agg(F.collect_list(F.struct("key", "short")).alias("members")))
+    links = groups.mapInPandas(join_groups, "a binary, b binary")
     links = durable(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     @F.pandas_udf("double")
     def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([overlap(x, y) for x, y in zip(a, b)], dtype=float)
 
-    linked = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "id")
-    held = durable(likely_in(rows, linked).mapInPandas(
-        bag, f"id {kind}, key binary, n long, bag binary"))
+    linked = durable(links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "key"))
+    chosen = distinct.join(linked, "key", "left_semi").select(F.col("id").alias("first"), "key")
+    held = likely_in(rows, chosen.select(F.col("first").alias("id"))).mapInPandas(
+        bag, f"id {kind}, key binary, n long, bag binary")
+    held = durable(held.join(chosen.withColumnRenamed("key", "own"),
+                             F.col("id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("own")),
+                             "left_semi").dropDuplicates(["key"]))
+
+    node = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
 
     def side(name: str) -> DataFrame:
-        """The shingles of one end of the links: those of the text that stood for its words."""
-        return (held.join(chosen, ["id", "key"], "left_semi")
-                .selectExpr(f"id AS {name}", f"n AS n_{name}", f"bag AS bag_{name}"))
-
-    verified = (links.join(side("a"), "a").join(side("b"), "b")
-                .where(F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b"))
-                .where(likeness("bag_a", "bag_b") >= similar).select("a", "b"))
-    copies = texts.join(chosen.withColumnRenamed("id", "first"), "key")
+        """The shingles of one end of the links."""
+        return held.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"),
+                           F.col("bag").alias(f"bag_{name}"))
+
+    verified = durable(links.join(side("a"), "a").join(side("b"), "b")
+                       .where(F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b"))
+                       .where(likeness("bag_a", "bag_b") >= similar).select("a", "b"))
+
+    def join_family(members: pd.DataFrame) -> pd.DataFrame:
+        own = members["key"].tolist()
+        found = join_classes(own, members["root"].tolist(), members["bag"].tolist(), similar)
+        return pd.DataFrame([(own[0], own[0]), *found], columns=["a", "b"])  # never without rows
+
+    families = (components(links).withColumnRenamed("root", "family")
+                .join(components(verified), "id", "left")
+                .select(F.col("id").alias("key"), "family", F.coalesce("root", "id").alias("root")))
+    several = (families.groupBy("family").agg(F.count("*").alias("count"), F.min("root").alias("low"),
+                                              F.max("root").alias("high"))
+               .where("count > 2 AND low < high").select("family", "count"))
+    between = durable(families.join(several, "family")
+               .select("key", "root", "family", F.explode(in_blocks("key", "count")).alias("pair"))
+               .join(held.select("key", "bag"), "key")
+               .groupBy("family", "pair").applyInPandas(join_family, "a binary, b binary"))
+    ends = held.select("key", node.alias("node"))
+
+    def as_nodes(links: DataFrame) -> DataFrame:
+        return durable(links.join(ends.toDF("a", "node_a"), "a").join(ends.toDF("b", "node_b"), "b")
+                       .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+    similar_texts = as_nodes(verified).union(as_nodes(between.where("a <> b")))
+
     # Ids with several texts link those texts.
-    linked = components(verified.union(copies.select("id", "first").distinct()
-                                       .join(copies.groupBy("id").agg(F.count("*").alias("k"))
-                                             .where("k > 1"), "id", "left_semi")))
-    return (copies.groupBy("id").agg(F.min("first").alias("first"))
-            .join(linked.withColumnRenamed("id", "first"), "first", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("root", "first").alias("class_id")))
+    named = signed.where("id IS NOT NULL").select("id", "key").distinct()
+    shared = (named.join(named.groupBy("id").count().where("count > 1"), "id").join(nodes, "key")
+              .select("id", "node"))
+    shared = shared.join(shared.groupBy("id").agg(F.min("node").alias("a")), "id").selectExpr("a", "node AS b")
+    classes = components(similar_texts.union(shared)).select(F.col("id.key").alias("key"), "root")
+    classes = (distinct.select("key", "id").join(classes, "key", "left")
+               .select("key", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("root.id"))
+                       .alias("class_id")))
+    return (named.groupBy("id").agg(F.min("key").alias("key"))
+            .union(signed.where("id IS NULL").select("id", "key"))
+            .join(classes, "key").select(F.col("id").alias(id_column), "class_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
