@@ -42,7 +42,7 @@ def test_lifetime_value_prediction(spark, sf001):
     trimmed = {r.customer_id for r in jobs.trim_outliers(spark, sf001).collect()}
     assert {r.customer_id for r in rows} == trimmed
     _check_prediction(rows, "ltv_cluster", "predicted_cluster")
-    tables = {t.name for t in spark.catalog.listTables()}
+    tables = {t.name for t in spark.catalog.listTables("tillroll")}
     assert {"ltv_accuracy", "ltv_report", "ltv_label_correlations"} <= tables
 
 

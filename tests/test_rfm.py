@@ -78,7 +78,7 @@ def test_segmentation_laws(spark, sf001):
         assert r.overall_score == r.recency_cluster + r.frequency_cluster + r.revenue_cluster
         want = "Low-Value" if r.overall_score <= 2 else "Mid-Value" if r.overall_score <= 4 else "High-Value"
         assert r.segment == want
-    spark_tables = {t.name for t in spark.catalog.listTables()}
+    spark_tables = {t.name for t in spark.catalog.listTables("tillroll")}
     assert {"customer_segments", "recency_elbow", "rfm_tier_profiles", "score_profile"} <= spark_tables
 
 
