@@ -5,7 +5,8 @@ document repeats it and the shorter the document is.  All sums are whole numbers
 the same however the table is cut.
 
 Index.  Each document is reduced to the terms that any search text has.  Its terms, rarest first,
-are a path in a tree, and documents that begin alike share the beginning of their paths.  Every
+are a path in a tree, and documents of about the same length that begin alike share the beginning
+of their paths.  Every
 node knows the most repeats of its term and the least length below it; every branch at the root
 also knows the most repeats of each term below it.  From these follows the best score a branch can
 hold.  A search goes through the branches from the most promising one, depth first, and leaves a
@@ -26,6 +27,7 @@ from bisect import bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,7 @@ from tillroll.llm.words import word_blocks
 from tillroll.session import durable
 from tillroll.sources.tables import table_path
 
-TREE = 20_000  # documents in one tree
+TREE = 10_000  # documents in one tree
 SEARCH_BYTES = 20_000_000  # search texts sent to all workers at once
 LENGTH_SHARE = 90  # percent of a document's length that counts against it
 
@@ -72,8 +74,10 @@ class DocumentTree:
     def __init__(self, ids: list, lengths: np.ndarray, terms: list[np.ndarray],
                  times: list[np.ndarray]):
         """``terms`` are ranks by rarity, ascending in each document; every document has some."""
-        self.ids, self.lengths = ids, lengths.tolist()
-        self.vectors = [(t.tolist(), n.tolist()) for t, n in zip(terms, times)]
+        self.ids = ids
+        # What each term of a document adds for a weight of 1.
+        self.values = [dict(zip(t.tolist(), term_value(n.astype(np.int64), m).tolist()))
+                       for t, n, m in zip(terms, times, lengths)]
         # Nodes in depth-first order: a node's descendants are those up to its end.
         self.term: list[int] = []
         self.most: list[int] = []  # repeats of the term
@@ -81,60 +85,75 @@ class DocumentTree:
         self.end: list[int] = []
         self.here: dict[int, list[int]] = defaultdict(list)  # documents whose path ends at a node
         self.roots: list[int] = []
-        self._build(sorted(range(len(ids)), key=lambda d: terms[d].astype(">u4").tobytes()))
-        self._summarise(terms, times)
-
-    def _build(self, order: list[int]) -> None:
-        path: list[int] = []  # nodes from the root to the last document
-        for d in order:
-            own, times = self.vectors[d]
-            shared = 0
-            while shared < min(len(path), len(own)) and self.term[path[shared]] == own[shared]:
-                shared += 1
-            for node in path[shared:]:
+        repeats = [n.tolist() for n in times]
+        self._build(repeats, lengths.tolist(), [t.astype(">u4").tobytes() for t in terms])
+        self._summarise(repeats)
+
+    def _build(self, repeats: list[list[int]], lengths: list[int], keys: list[bytes]) -> None:
+        # Documents of about the same length are kept together, which makes bounds tighter.
+        size = [m.bit_length() for m in lengths]
+        order = sorted(range(len(keys)), key=lambda d: (size[d], keys[d]))
+        paths = [list(self.values[d]) for d in order]
+        shared = [0]  # terms that a path begins with and the one before it too
+        for i in range(1, len(order)):
+            own, before, n = paths[i], paths[i - 1], 0
+            if size[order[i]] == size[order[i - 1]]:
+                most = min(len(own), len(before))
+                while n < most and own[n] == before[n]:
+                    n += 1
+            shared.append(n)
+        shared.append(0)
+        above: list[int] = []  # nodes from the root to the last document
+        for i, d in enumerate(order):
+            # Terms that no neighbour shares need no nodes.
+            own = paths[i][:max(shared[i], shared[i + 1], 1)]
+            times, length = repeats[d], lengths[d]
+            for node in above[shared[i]:]:
                 self.end[node] = len(self.term)
-            del path[shared:]
-            length = self.lengths[d]
-            for node, n in zip(path, times):
+            del above[shared[i]:]
+            for node, n in zip(above, times):
                 self.most[node] = max(self.most[node], n)
                 self.shortest[node] = min(self.shortest[node], length)
-            if not path:
+            if not above:
                 self.roots.append(len(self.term))
-            path += range(len(self.term), len(self.term) + len(own) - shared)
-            self.term += own[shared:]
-            self.most += times[shared:]
-            self.shortest += [length] * (len(own) - shared)
-            self.end += [0] * (len(own) - shared)
-            self.here[path[-1]].append(d)
-        for node in path:
+            new = len(own) - len(above)
+            times = times[len(above):len(own)]
+            self.term += own[len(above):]
+            above += range(len(self.term) - new, len(self.term))
+            self.most += times
+            self.shortest += [length] * new
+            self.end += [0] * new
+            self.here[above[-1]].append(d)
+        for node in above:
             self.end[node] = len(self.term)
 
-    def _summarise(self, terms: list[np.ndarray], times: list[np.ndarray]) -> None:
-        """The most repeats of every term in every branch at the root, by term."""
-        branch_of = {self.term[root]: i for i, root in enumerate(self.roots)}
-        branch = np.repeat([branch_of[t[0]] for t in terms], [len(t) for t in terms])
-        term, most = np.concatenate(terms).astype(np.int64), np.concatenate(times)
-        order = np.lexsort((-most, branch, term))
-        key = term[order] * len(self.roots) + branch[order]
-        first = order[np.flatnonzero(np.diff(key, prepend=-1))]
-        self.branch, self.branch_most = branch[first], most[first].astype(np.int64)
-        self.of_term = np.searchsorted(term[first], np.arange(term.max() + 2))
+    def _summarise(self, repeats: list[list[int]]) -> None:
+        """The most repeats of every term in every branch at the root."""
         self.root_shortest = np.array([self.shortest[r] for r in self.roots], np.int64)
-
-    def in_branches(self, term: int) -> tuple[np.ndarray, np.ndarray]:
-        """The branches with a term and its most repeats in each."""
-        if term + 1 >= len(self.of_term):
-            return self.branch[:0], self.branch_most[:0]
-        part = slice(self.of_term[term], self.of_term[term + 1])
-        return self.branch[part], self.branch_most[part]
+        self.below: list[dict[int, int]] = []
+        for root in self.roots:
+            most: dict[int, int] = {}
+            for node in range(root, self.end[root]):
+                for d in self.here.get(node, ()):
+                    for term, n in zip(self.values[d], repeats[d]):
+                        if n > most.get(term, 0):
+                            most[term] = n
+            self.below.append(most)
+        # The same by term.
+        term = np.fromiter((t for own in self.below for t in own), np.int64)
+        order = np.argsort(term, kind="stable")
+        self.branch = np.repeat(np.arange(len(self.roots)), [len(own) for own in self.below])[order]
+        self.branch_most = np.fromiter((n for own in self.below for n in own.values()), np.int64)[order]
+        self.of_term = np.searchsorted(term[order], np.arange(term.max() + 2))
 
     def search(self, weights: dict[int, int], top: int, best: list[tuple]) -> None:
         """Bring ``best``, (-score, id) in ascending order, up to date with this tree."""
-        asked = sorted(weights)
+        asked = sorted(t for t in weights if t < len(self.of_term) - 1)
         bound = np.zeros(len(self.roots), np.int64)
         for term in asked:
-            branches, most = self.in_branches(term)
-            bound[branches] += weights[term] * term_value(most, self.root_shortest[branches])
+            part = slice(self.of_term[term], self.of_term[term + 1])
+            branches = self.branch[part]
+            bound[branches] += weights[term] * term_value(self.branch_most[part], self.root_shortest[branches])
         for b in np.argsort(-bound, kind="stable").tolist():
             if not bound[b] or len(best) == top and bound[b] < -best[-1][0]:
                 return
@@ -142,14 +161,10 @@ class DocumentTree:
 
     def _search_branch(self, b: int, asked: list[int], weights: dict[int, int], top: int,
                        best: list[tuple]) -> None:
-        root, length = self.roots[b], int(self.root_shortest[b])
+        root, length, below = self.roots[b], int(self.root_shortest[b]), self.below[b]
         # What the terms from each one on can add anywhere in this branch.
-        rest = [0] * (len(asked) + 1)
-        for i in range(len(asked) - 1, -1, -1):
-            branches, most = self.in_branches(asked[i])
-            at = np.searchsorted(branches, b)
-            found = at < len(branches) and branches[at] == b
-            rest[i] = rest[i + 1] + (weights[asked[i]] * term_value(int(most[at]), length) if found else 0)
+        values = [weights[t] * term_value(below[t], length) if t in below else 0 for t in reversed(asked)]
+        rest = list(accumulate(values, initial=0))[::-1]
         node, above = root, [(self.end[root], 0)]  # end and bound of the path, for each ancestor
         while node < self.end[root]:
             while node >= above[-1][0]:
@@ -161,8 +176,8 @@ class DocumentTree:
                 node = self.end[node]
                 continue
             for d in self.here.get(node, ()):
-                score = sum(weights[t] * term_value(n, self.lengths[d])
-                            for t, n in zip(*self.vectors[d]) if t in weights)
+                own = self.values[d]
+                score = sum([weights[t] * own[t] for t in weights.keys() & own.keys()])
                 if score > 0:
                     insort(best, (-score, self.ids[d]))
                     del best[top:]
