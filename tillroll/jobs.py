@@ -21,7 +21,8 @@ from tillroll.plans import feed as feed_plan
 from tillroll.plans import ltv, monthly, next_purchase, products, profiles, rfm
 from tillroll.session import durable
 from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
-from tillroll.sources.csv_feed import rejected_lines, typed_lines
+from tillroll.sources.csv_feed import incomplete_headers, rejected_lines, typed_lines
+from tillroll.sources.export_files import read_export_files
 from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profiles,
                                      read_feed_loads, read_invoice_feed, read_invoice_lines)
 
@@ -64,6 +65,20 @@ def monthly_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(spark, report, "monthly_business_report")
 
 
+def monthly_report_from_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The monthly business report straight from a folder of CSV export files.
+
+    Columns are found by the names in each file's header.  Publishes ``export_header_problems``
+    (files whose header lacks a column; they add no lines) and ``export_quarantine`` (lines that
+    don't parse, with reasons).
+    """
+    raw = read_export_files(spark, exports_dir)
+    publish_table(spark, incomplete_headers(raw), "export_header_problems")
+    parsed = durable(feed_plan.parse_feed(raw, by_header=True))
+    publish_table(spark, rejected_lines(parsed), "export_quarantine")
+    return monthly.monthly_business_report(typed_lines(parsed))
+
+
 def monthly_metrics_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, growth, active customers, units and line mean for every market and month."""
     return monthly.monthly_metrics_by_market(read_invoice_lines(spark, tables_dir))

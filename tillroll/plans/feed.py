@@ -1,8 +1,8 @@
 """Loading the daily CSV export files into the invoice-line table, and its checks.
 
-The unit of work is a file line, keyed by ``(file_name, line_no)``.  Copies of
-a file that arrived twice are collapsed by a shuffle on that key, which
-spreads evenly however large one file is; per-file facts (earliest arrival,
+The unit of work is a file line, keyed by ``(file_name, line_no)``.  Only lines of
+files that arrived more than once are shuffled, on that key, which spreads
+evenly however large one file is; per-file facts (earliest arrival,
 last load attempt, rows present) are small aggregates keyed by file and
 joined back, sized at run time by adaptive execution.  Every load step is an
 anti-join on the line key, so running it again inserts nothing.
@@ -11,11 +11,12 @@ anti-join on the line key, so running it again inserts nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import durable
-from tillroll.sources.csv_feed import parse_lines, rejected_lines, typed_lines
+from tillroll.sources.csv_feed import (header_columns, parse_lines, parse_lines_by_header,
+                                       rejected_lines, typed_lines)
 from tillroll.sources.sinks import append_to_table
 from tillroll.sources.tables import INVOICE_LINE_COLUMNS, INVOICE_LINES
 
@@ -23,20 +24,34 @@ KEY = ["file_name", "line_no"]
 LOADED = "loaded"
 
 
-def distinct_feed_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no) with the file's earliest arrival time.
+def arrivals(feed: DataFrame) -> DataFrame:
+    """Per file: its earliest arrival, and whether lines may be there more than once."""
+    last = F.max("line_no").cast("bigint")
+    once = ((F.min("received_at") == F.max("received_at")) & (F.count(F.lit(1)) == last)
+            & (F.sum("line_no") * 2 == last * (last + 1)))
+    return feed.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"),
+                                         (~F.coalesce(once, F.lit(False))).alias("repeated"))
 
-    Copies of a file carry identical lines; the text of the earliest copy is kept.
-    """
-    first_arrival = feed.groupBy("file_name").agg(F.min("received_at").alias("_first"))
-    lines = feed.groupBy(*KEY).agg(F.min_by("raw_line", "received_at").alias("raw_line"))
-    return lines.join(first_arrival, "file_name").select(
-        "file_name", "line_no", F.col("_first").alias("received_at"), "raw_line")
 
+def parse_feed(feed: DataFrame, by_header: bool = False) -> DataFrame:
+    """Data lines (header skipped), one per (file_name, line_no), with ``reason`` for failures.
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Distinct data lines (header skipped), parsed, with ``reason`` for failures."""
-    return parse_lines(distinct_feed_lines(feed).filter(F.col("line_no") > 1))
+    A line that arrived several times is taken from the earliest copy that parses, or from the
+    earliest one if none does.  ``received_at`` is the file's earliest arrival.  With
+    ``by_header``, columns are found by the names in each copy's own line 1.
+    """
+    lines = feed.filter(F.col("line_no") > 1).join(arrivals(feed), "file_name")
+    headers = header_columns(feed) if by_header else None
+
+    def parse(some: DataFrame) -> DataFrame:
+        return parse_lines_by_header(some, headers) if by_header else parse_lines(some)
+
+    best = Window.partitionBy(*KEY).orderBy(F.col("reason").isNotNull(), "received_at", "raw_line")
+    repeated = (parse(lines.filter("repeated")).withColumn("_place", F.row_number().over(best))
+                .filter(F.col("_place") == 1).drop("_place"))
+    return (parse(lines.filter("NOT repeated")).unionByName(repeated)
+            .withColumn("received_at", F.col("first_received_at"))
+            .drop("first_received_at", "repeated"))
 
 
 def ingest_invoice_feed(feed: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def with_growth(monthly: DataFrame, partition_by: list[str] | None = None) -> Da
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue per month over all markets; can be negative."""
     return (lines.groupBy(year_month().alias("year_month"))
-            .agg(F.sum(line_revenue()).alias("revenue")))
+            .agg(F.sum(line_revenue()).alias("revenue")).orderBy("year_month"))
 
 
 def monthly_growth(lines: DataFrame, before: int = GROWTH_BEFORE) -> DataFrame:
@@ -61,7 +61,7 @@ def monthly_growth(lines: DataFrame, before: int = GROWTH_BEFORE) -> DataFrame:
     """
     grown = with_growth(monthly_revenue(lines))
     return (grown.filter(F.col("year_month") < before)
-            .select("year_month", "revenue", "growth"))
+            .select("year_month", "revenue", "growth").orderBy("year_month"))
 
 
 def _market_lines(lines: DataFrame, market: str) -> DataFrame:
@@ -73,19 +73,19 @@ def monthly_active_customers(lines: DataFrame, market: str = HOME_MARKET) -> Dat
     per_customer = (_market_lines(lines, market)
                     .select(year_month().alias("year_month"), "customer_id").distinct())
     return (per_customer.groupBy("year_month")
-            .agg(F.count("customer_id").alias("active_customers")))
+            .agg(F.count("customer_id").alias("active_customers")).orderBy("year_month"))
 
 
 def monthly_quantity(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
     """Net units per month in one market; returns subtract."""
     return (_market_lines(lines, market).groupBy(year_month().alias("year_month"))
-            .agg(F.sum("quantity").alias("quantity")))
+            .agg(F.sum("quantity").alias("quantity")).orderBy("year_month"))
 
 
 def monthly_avg_line_revenue(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
     """Mean revenue per line (not per invoice) per month in one market."""
     return (_market_lines(lines, market).groupBy(year_month().alias("year_month"))
-            .agg(F.avg(line_revenue()).alias("avg_line_revenue")))
+            .agg(F.avg(line_revenue()).alias("avg_line_revenue")).orderBy("year_month"))
 
 
 def _monthly_partials(lines: DataFrame, keys: list) -> DataFrame:
@@ -116,7 +116,7 @@ def monthly_business_report(lines: DataFrame, market: str = HOME_MARKET) -> Data
         F.when(has_home, F.col("home_customers")).alias("active_customers"),
         F.col("quantity"),
         F.try_divide(F.col("home_revenue"), F.col("home_lines")).alias("avg_line_revenue"),
-    )
+    ).orderBy("year_month")
 
 
 def monthly_metrics_by_market(lines: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def monthly_metrics_by_market(lines: DataFrame) -> DataFrame:
     return with_growth(monthly, ["country"]).select(
         "country", "year_month", "revenue", "growth", "active_customers", "quantity",
         (F.col("revenue") / F.col("lines")).alias("avg_line_revenue"),
-    )
+    ).orderBy("country", "year_month")
 
 
 def returns_by_month(lines: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def returns_by_month(lines: DataFrame) -> DataFrame:
         F.count(F.when(cancel, F.lit(1))).alias("cancel_lines"),
         F.coalesce(-F.sum(F.when(cancel, F.col("quantity"))), F.lit(0)).alias("returned_units"),
         F.coalesce(F.sum(F.when(cancel, line_revenue())), F.lit(0.0)).alias("returned_revenue"),
-    ).withColumn("cancel_share", F.col("cancel_lines") / F.col("lines")))
+    ).withColumn("cancel_share", F.col("cancel_lines") / F.col("lines")).orderBy("year_month"))
 
 
 def _month_index(c: str) -> F.Column:

@@ -6,8 +6,12 @@ per line, so the whole parse is a projection of built-in expressions: decode,
 regex field split, pattern checks and ``try_`` casts.  It never leaves the
 JVM and parallelises over lines, whatever the size of a file.
 
+Columns go by position, or by the names in the header of each delivered copy of
+a file, in which case their order doesn't matter and further columns are ignored.
+
 Each data line passes, or fails with the first of these checks:
-``field_count`` (exactly 8 fields), ``invoice_no`` (non-empty), ``date``
+``header`` (by name only: the header has all 8 names), ``field_count`` (exactly
+8 fields, or by name as many as the header), ``invoice_no`` (non-empty), ``date``
 ('M/D/YYYY H:MM' or 'YYYY-MM-DD HH:MM:SS', a real date and time),
 ``quantity`` (optional minus, digits), ``price`` (optional minus, digits,
 optional point and digits) and ``customer`` (empty, digits, or digits and '.0').
@@ -40,7 +44,7 @@ PRICE = r"^-?\d+(\.\d+)?\z"
 CUSTOMER = r"^(\d+)(\.0)?\z"
 
 # Patterns end in \z: $ would let a line-break character at the end pass.
-REASONS = ("field_count", "invoice_no", "date", "quantity", "price", "customer")
+REASONS = ("header", "field_count", "invoice_no", "date", "quantity", "price", "customer")
 
 
 def decode_line(raw: str | Column = "raw_line") -> Column:
@@ -80,13 +84,57 @@ def parse_timestamp(s: Column) -> Column:
             .when(s.rlike(ISO_DATE) & (_part(s, ISO_DATE, 1) >= 1), iso))
 
 
+def _with_fields(feed: DataFrame) -> DataFrame:
+    return (feed.withColumn("raw_text", decode_line("raw_line"))
+            .withColumn("_f", split_fields(F.col("raw_text"))))
+
+
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add the parsed fields and ``reason`` (null when the line parses).
 
     Expects ``raw_line`` (binary); keeps every input column and adds ``raw_text``.
     """
-    text = decode_line("raw_line")
-    with_fields = feed.withColumn("raw_text", text).withColumn("_f", split_fields(F.col("raw_text")))
+    return _check_fields(_with_fields(feed),
+                         F.when(F.size("_f") != FIELD_COUNT, F.lit("field_count")))
+
+
+def header_columns(feed: DataFrame) -> DataFrame:
+    """Where each arrival (file_name, received_at) has the expected columns, by its line 1.
+
+    ``positions`` follows the order of HEADER, with -1 for missing columns.
+    """
+    names = F.min_by("_f", "raw_text")  # one header for each arrival
+    return (_with_fields(feed.filter(F.col("line_no") == 1))
+            .groupBy("file_name", "received_at").agg(names.alias("names"))
+            .select("file_name", "received_at", F.size("names").alias("width"),
+                    F.array(*[(F.array_position("names", F.lit(c)) - 1).cast("int") for c in HEADER])
+                    .alias("positions")))
+
+
+def incomplete_headers(feed: DataFrame) -> DataFrame:
+    """Arrivals whose header lacks expected columns, with the names of these."""
+    missing = F.filter(F.transform("positions", lambda at, i: F.when(
+        at < 0, F.element_at(F.array(*map(F.lit, HEADER)), i + 1))), lambda name: name.isNotNull())
+    arrivals = feed.select("file_name", "received_at").distinct()
+    return (arrivals.join(header_columns(feed), ["file_name", "received_at"], "left")
+            .select("file_name", "received_at",
+                    F.coalesce(missing, F.array(*map(F.lit, HEADER))).alias("missing_columns"))
+            .filter(F.size("missing_columns") > 0))
+
+
+def parse_lines_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Like :func:`parse_lines`, with fields found by name through :func:`header_columns`."""
+    found = _with_fields(lines.join(headers, ["file_name", "received_at"], "left"))
+    problem = (F.when(F.col("positions").isNull() | F.exists("positions", lambda at: at < 0),
+                      F.lit("header"))
+               .when(F.size("_f") != F.col("width"), F.lit("field_count")))
+    ordered = F.transform("positions", lambda at: F.get(F.col("_f"), at))
+    return _check_fields(found.withColumn("_problem", problem).withColumn("_f", ordered),
+                         F.col("_problem")).drop("_problem", "positions", "width")
+
+
+def _check_fields(with_fields: DataFrame, problem: Column) -> DataFrame:
+    """Type the fields in ``_f``; ``problem`` is the reason found so far."""
     f = F.col("_f")
     qty_s, price_s, cust_s, date_s = F.get(f, 3), F.get(f, 5), F.get(f, 6), F.get(f, 4)
     ts = parse_timestamp(date_s)
@@ -95,8 +143,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     cust = F.when(cust_s.rlike(CUSTOMER),
                   F.regexp_extract(cust_s, CUSTOMER, 1).try_cast("bigint"))
     typed = with_fields.withColumns({
-        "_n": F.size(f), "_ts": ts, "_qty": qty, "_price": price, "_cust": cust})
-    reason = (F.when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
+        "_ts": ts, "_qty": qty, "_price": price, "_cust": cust})
+    reason = (F.when(problem.isNotNull(), problem)
               .when(F.get(f, 0) == "", F.lit("invoice_no"))
               .when(F.col("_ts").isNull(), F.lit("date"))
               .when(F.col("_qty").isNull(), F.lit("quantity"))
