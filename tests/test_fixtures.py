@@ -62,13 +62,13 @@ def test_monthly_fixture_revenue_and_growth(spark):
     assert growth[202007] == pytest.approx(1.0 / 9.0 - 1.0)
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000, 100_000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("ranges", [None, 1, 7, 60])
+def test_exact_quantiles_match_numpy(spark, ranges):
     import random
 
     import numpy as np
 
-    rnd = random.Random(accuracy)
+    rnd = random.Random(ranges)
     rows = []
     for g, n in [(0, 1), (1, 2), (2, 500), (3, 3000)]:
         for _ in range(n):
@@ -76,7 +76,7 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
             rows.append((g, x))
     df = spark.createDataFrame(rows, "g int, x double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], accuracy=accuracy).collect()}
+    got = {r.g: r._q for r in exact_quantiles(df, "x", qs, ["g"], ranges=ranges).collect()}
     for g in range(4):
         xs = np.array([x for gg, x in rows if gg == g])
         assert got[g] == pytest.approx(list(np.quantile(xs, qs)), rel=1e-12, abs=1e-12)

@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.evaluation import accuracy, classification_report
 from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import ltv, monthly, next_purchase, products, profiles, rfm
@@ -349,13 +350,13 @@ def ltv_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.ltv_feature_correlations(ltv.trim_outliers(_ltv_base(spark, tables_dir)))
 
 
-def _ltv_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return durable(ltv.model_table(durable(ltv_dataset(spark, tables_dir))))
+def _ltv_model_table(base: DataFrame, tiers: dict | None = None) -> DataFrame:
+    return durable(ltv.model_table(durable(ltv.ltv_dataset(base, tiers))))
 
 
 def label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of each value-model column with the value tier, ranked strongest first."""
-    return ltv.label_correlations(_ltv_model_table(spark, tables_dir))
+    return ltv.label_correlations(_ltv_model_table(_ltv_base(spark, tables_dir)))
 
 
 def approx_future_revenue_p99(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,48 +364,50 @@ def approx_future_revenue_p99(spark: SparkSession, tables_dir: str) -> DataFrame
     return ltv.approx_future_revenue_p99(_ltv_base(spark, tables_dir))
 
 
-def _fit_ltv_model(spark: SparkSession, tables_dir: str):
-    table = _ltv_model_table(spark, tables_dir)
-    result = ltv.lifetime_value_prediction(table)
-    publish_table(spark, ltv.label_correlations(table), "ltv_label_correlations")
-    return result
-
-
 def lifetime_value_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the value-tier classifier, publish its metrics and predictions, save the model.
 
     Published tables: ``ltv_label_correlations``, ``ltv_accuracy`` (per split),
     ``ltv_report`` (per tier, test split) and ``ltv_predictions``; the model
-    goes to ``<output base>/models/ltv_model/<run>``.
+    goes to ``<output base>/models/ltv_model/<run>``, with the feature tiers it was trained on.
     """
-    result = _fit_ltv_model(spark, tables_dir)
+    base = _ltv_base(spark, tables_dir)
+    tiers = rfm.fit_rfm_tiers(base)
+    table = _ltv_model_table(base, tiers)
+    result = ltv.lifetime_value_prediction(table)
+    publish_table(spark, ltv.label_correlations(table), "ltv_label_correlations")
     publish_table(spark, result.accuracy, "ltv_accuracy")
     publish_table(spark, result.report, "ltv_report")
-    _register_model(spark, save_model(result.model, output_base(spark), "models/ltv_model"),
-                    tables_dir)
+    _save_model(spark, result.model, tiers, "ltv_model", tables_dir)
     return publish_table(spark, result.predictions.select(
         "customer_id", "split", "ltv_cluster", "predicted_cluster"), "ltv_predictions")
 
 
-MODEL_REGISTRY = "ltv_models"
-
-
-def _register_model(spark: SparkSession, path: str, tables_dir: str) -> None:
-    """Record a saved model in the ``ltv_models`` table (one row per fit)."""
+def _save_model(spark: SparkSession, model: PipelineModel, tiers: dict, name: str,
+                tables_dir: str) -> None:
+    """Save a model behind its feature tiers and record it in table ``<name>s``, one row per fit."""
+    whole = PipelineModel([rfm.tier_stage(tiers), *model.stages])
     entry = spark.range(1).select(
-        F.lit(path).alias("model_path"), F.lit(tables_dir).alias("trained_on"),
-        F.localtimestamp().alias("fitted_at"))
-    if spark.catalog.tableExists(f"{DATABASE}.{MODEL_REGISTRY}"):
-        entry = published(spark, MODEL_REGISTRY).unionByName(entry)
-    publish_table(spark, entry, MODEL_REGISTRY)
+        F.lit(save_model(whole, output_base(spark), f"models/{name}")).alias("model_path"),
+        F.lit(tables_dir).alias("trained_on"), F.localtimestamp().alias("fitted_at"))
+    if spark.catalog.tableExists(f"{DATABASE}.{name}s"):
+        entry = published(spark, f"{name}s").unionByName(entry)
+    publish_table(spark, entry, f"{name}s")
+
 
+def _latest_model(spark: SparkSession, name: str, tables_dir: str, fit) -> PipelineModel:
+    """The newest recorded model for these tables; ``fit`` is run first if there is none."""
+    def newest():
+        if not spark.catalog.tableExists(f"{DATABASE}.{name}s"):
+            return None
+        return (published(spark, f"{name}s").filter(F.col("trained_on") == tables_dir)
+                .orderBy(F.col("fitted_at").desc()).first())
 
-def _latest_model(spark: SparkSession, tables_dir: str):
-    if not spark.catalog.tableExists(f"{DATABASE}.{MODEL_REGISTRY}"):
-        return None
-    rows = (published(spark, MODEL_REGISTRY).filter(F.col("trained_on") == tables_dir)
-            .orderBy(F.col("fitted_at").desc()).limit(1).collect())
-    return PipelineModel.load(rows[0].model_path) if rows else None
+    found = newest()
+    if found is None:
+        fit(spark, tables_dir)
+        found = newest()
+    return PipelineModel.load(found["model_path"])
 
 
 def score_current_customers_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,25 +416,51 @@ def score_current_customers_ltv(spark: SparkSession, tables_dir: str) -> DataFra
     Uses the newest model recorded for these tables in ``ltv_models``; when
     there is none, fits one first (as ``lifetime_value_prediction`` does).
     """
-    model = _latest_model(spark, tables_dir)
-    if model is None:
-        lifetime_value_prediction(spark, tables_dir)
-        model = _latest_model(spark, tables_dir)
+    model = _latest_model(spark, "ltv_model", tables_dir, lifetime_value_prediction)
     lines = read_invoice_lines(spark, tables_dir)
     return publish_table(spark, ltv.score_current_customers(lines, model), "ltv_current_scores")
 
 
 def next_purchase_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the next-purchase classifier; publish accuracy and predictions, save the model."""
-    dataset = durable(next_purchase_dataset(spark, tables_dir))
+    features = next_purchase.history_features(read_invoice_lines(spark, tables_dir))
+    tiers = rfm.fit_rfm_tiers(features)
+    dataset = durable(next_purchase.next_purchase_dataset(
+        features, *_baseline_inputs(spark, tables_dir), tiers))
     result = next_purchase.next_purchase_prediction(dataset)
     publish_table(spark, result.accuracy, "next_purchase_accuracy")
-    save_model(result.model, output_base(spark), "models/next_purchase_model")
+    _save_model(spark, result.model, tiers, "next_purchase_model", tables_dir)
     return publish_table(spark, result.predictions.select(
         "customer_id", "split", "next_purchase_class", "predicted_class"),
         "next_purchase_predictions")
 
 
+def score_current_customers_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which regular customers should buy again within 20 days, within 50 days, or later.
+
+    Uses the newest model recorded for these tables in ``next_purchase_models``; when there is
+    none, fits one first.
+    """
+    model = _latest_model(spark, "next_purchase_model", tables_dir, next_purchase_prediction)
+    lines = read_invoice_lines(spark, tables_dir)
+    return publish_table(spark, next_purchase.score_current_customers(lines, model),
+                         "next_purchase_current_scores")
+
+
+def backtest_next_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the next-purchase model on an earlier period and test it on the following one.
+
+    Publishes ``next_purchase_backtest_accuracy`` and ``next_purchase_backtest_report``, each with
+    the rows of the model and of the rule baseline.
+    """
+    found = durable(next_purchase.backtest(read_invoice_lines(spark, tables_dir)))
+    for name, metric in (("accuracy", accuracy), ("report", classification_report)):
+        both = [metric(found, "next_purchase_class", column).withColumn("method", F.lit(method))
+                for method, column in (("model", "predicted_class"), ("baseline", "baseline_class"))]
+        publish_table(spark, both[0].unionByName(both[1]), f"next_purchase_backtest_{name}")
+    return found
+
+
 # ---------------------------------------------------------------- export feed loading
 
 def _feed_inputs(spark: SparkSession, tables_dir: str):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.evaluation import accuracy, classification_report
 from tillroll.operators.split import train_test_split
-from tillroll.session import run_dir
+from tillroll.session import durable, run_dir
 
 
 def boosted_trees(features: Sequence[str], label: str, max_depth: int = 5,
@@ -75,7 +75,7 @@ def holdout_fit(table: DataFrame, key: str, features: Sequence[str], label: str,
     """
     split = train_test_split(table, key, test_size, seed)
     model = fit_classifier(split.filter(F.col("split") == "train"), features, label, **params)
-    scored = predict(model, split, prediction)
+    scored = durable(predict(model, split, prediction))  # read by each report
     return HoldoutResult(
         model, scored,
         accuracy(scored, label, prediction, by=["split"]),

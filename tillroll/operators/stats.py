@@ -26,84 +26,43 @@ def histogram(df: DataFrame, column: str, width: float, below: float | None = No
     return rows.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("customers"))
 
 
-SKETCH_ACCURACY = 10_000
-
-
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
-                    group: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    group: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per group.
 
-    For sorted values ``x0..x(n-1)``, quantile ``q`` lies between ranks
-    ``floor(q*(n-1))`` and ``ceil(q*(n-1))``.  Values are first counted per
-    ``(group, value)`` (a shuffle spread over the values).  No task is given a
-    whole group: a mergeable sketch (``percentile_approx``) brackets each
-    target rank, and only the distinct values inside a bracket -- a few times
-    ``n / accuracy`` of them -- are ranked exactly, offset by the count below
-    the bracket.  The bracket is four times as wide as the sketch's error, and two
-    ranks more.
+    For sorted values ``x0..x(n-1)``, quantile ``q`` lies between ranks ``floor(q*(n-1))`` and
+    ``ceil(q*(n-1))``.  Values are counted per ``(group, value)`` and dealt in sorted order into
+    ranges of about equal size, which cut large groups and join small ones.  Running sums over
+    one row per group and range tell which range holds a rank, and only there are values ranked.
+    So no task is given more than one range, however large a group is.
 
-    Returns the group columns and ``_q``, the quantiles in the order of ``qs``.
+    ``ranges`` fixes their number; by default it follows the size of the data.  Returns the group
+    columns and ``_q``, the quantiles in the order of ``qs``.
     """
-    ungrouped = not group
-    group = list(group) or ["_all"]
-    source = df.withColumn("_all", F.lit(0)) if ungrouped else df
-    raw = source.select(*group, F.col(value).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull())
-    counted = raw.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w")).persist()
-    try:
-        fewest = counted.groupBy(*group).agg(F.sum("_w").alias("n")).agg(F.min("n")).first()[0]
-        width = min(1.0, 4.0 / accuracy + 2.0 / (fewest or 1))
-        picked, ok = _select_ranks(raw, counted, qs, group, width, accuracy)
-        if not ok:
-            raise RuntimeError("a quantile lies outside the error bound of its sketch")
-        picked = durable(picked)  # evaluated while the counts are held
-        return picked.drop("_all") if ungrouped else picked
-    finally:
-        counted.unpersist()
-
-
-def _holds(rank: str) -> Column:
-    """The distinct value whose run of copies covers 0-based rank ``rank``."""
-    return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
-
-
-def _select_ranks(raw: DataFrame, counted: DataFrame, qs: Sequence[float], group: list[str],
-                  width: float, accuracy: int) -> tuple[DataFrame, bool]:
-    """One bracketing attempt; returns the quantiles and whether every bracket held its ranks."""
-    probs: list[float] = []
-    for q in qs:
-        probs += [max(0.0, q - width), min(1.0, q + width)]
-    sketch_aggs = [F.count(F.lit(1)).alias("_n"),
-                   F.percentile_approx("_v", probs, accuracy).alias("_b")]
-    sketch = raw.groupBy(*group).agg(*sketch_aggs)
-    targets = sketch.select(*group, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"),
-                 F.col("_b")[2 * i].alias("lo"),
-                 F.col("_b")[2 * i + 1].alias("hi"),
-                 (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
-        for i, q in enumerate(qs)])).alias("t")).select(*group, "t.*")
-    targets = targets.withColumns({"r0": F.floor("pos"), "r1": F.ceil("pos")})
-    joined = counted.join(targets, group)
-    in_bracket = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
-    sums = joined.groupBy(*group, "qi").agg(
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_w"))), F.lit(0)).alias("below"),
-        F.coalesce(F.sum(F.when(in_bracket, F.col("_w"))), F.lit(0)).alias("inside"))
-    keys = group + ["qi"]
-    checked = sums.join(targets, keys)
-    bad = checked.filter((F.col("below") > F.col("r0"))
-                         | (F.col("below") + F.col("inside") <= F.col("r1"))).count()
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (joined.filter(in_bracket).join(checked.select(*keys, "below"), keys)
-              .withColumn("_end", F.col("below") + F.sum("_w").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_w")))
-    per_q = ranked.groupBy(*keys).agg(
-        F.max(F.when(_holds("r0"), F.col("_v"))).alias("x0"),
-        F.max(F.when(_holds("r1"), F.col("_v"))).alias("x1"),
-        F.first("pos").alias("pos"), F.first("r0").alias("r0"))
-    value = F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("pos") - F.col("r0"))
-    collected = per_q.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct("qi", value.alias("q")))).alias("_s"))
-    return collected.select(*group, F.transform("_s", lambda x: x["q"]).alias("_q")), bad == 0
+    keys = list(group)
+    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")))
+    dealt = counted.repartitionByRange(*([ranges] if ranges else []), *keys, "_v")
+    # Kept, so that both uses see the same ranges.
+    dealt = durable(dealt.withColumn("_range", F.spark_partition_id()))
+    so_far, whole = Window.partitionBy(*keys).orderBy("_range"), Window.partitionBy(*keys)
+    held = dealt.groupBy(*keys, "_range").agg(F.sum("_w").alias("_n")).withColumns({
+        "_begin": F.sum("_n").over(so_far) - F.col("_n"), "_last": F.sum("_n").over(whole) - 1})
+    position = [F.lit(float(q)) * F.col("_last") for q in qs]
+    ranks = F.array(*[F.struct(F.lit(i).alias("qi"), pos.alias("pos"), rank(pos).alias("rank"))
+                      for i, pos in enumerate(position) for rank in (F.floor, F.ceil)])
+    held = held.select(*keys, "_range", "_begin", F.filter(ranks, lambda r: r["rank"].between(
+        F.col("_begin"), F.col("_begin") + F.col("_n") - 1)).alias("_ranks")).filter(F.size("_ranks") > 0)
+    running = Window.partitionBy(*keys, "_range").orderBy("_v")
+    ranked = (dealt.join(held, [*keys, "_range"])
+              .withColumn("_end", F.col("_begin") + F.sum("_w").over(running)))
+    found = ranked.select(*keys, "_v", F.explode(F.filter("_ranks", lambda r: r["rank"].between(
+        F.col("_end") - F.col("_w"), F.col("_end") - 1))).alias("r"))
+    low, high = F.min("_v"), F.max("_v")
+    per_q = found.groupBy(*keys, "r.qi").agg(
+        (low + (high - low) * (F.max("r.pos") - F.min("r.rank"))).alias("q"))
+    return per_q.groupBy(*keys).agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("qi", "q"))), lambda x: x["q"]).alias("_q"))
 
 
 def grouped_summary(df: DataFrame, group: str | Sequence[str], value: str) -> DataFrame:

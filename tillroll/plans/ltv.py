@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,9 +103,9 @@ def future_revenue_histogram(base: DataFrame, width: float = 100.0,
     return histogram(base, "future_revenue", width, below, integral=False)
 
 
-def ltv_dataset(base: DataFrame, max_iter: int = 300) -> DataFrame:
-    """History features with RFM tiers, score and segment, plus future revenue."""
-    seg = rfm.segment_customers(base, max_iter=max_iter)
+def ltv_dataset(base: DataFrame, fits: dict[str, Clustering] | None = None) -> DataFrame:
+    """History features with RFM tiers (fitted here unless given), score, segment, future revenue."""
+    seg = rfm.assign_rfm_tiers(base, fits or rfm.fit_rfm_tiers(base))
     return seg.select("customer_id", "recency", "frequency", "revenue", "recency_cluster",
                       "frequency_cluster", "revenue_cluster", "overall_score", "segment",
                       "future_revenue")
@@ -238,30 +239,14 @@ def lifetime_value_prediction(table: DataFrame, test_size: float = TEST_SIZE,
                        test_size, seed, max_depth=5, step_size=0.1, max_iter=max_iter)
 
 
-def current_window(lines: DataFrame, months: int = 3, market: str = HOME_MARKET) -> tuple[str, str]:
-    """The last ``months`` calendar months up to the latest home-market purchase day."""
-    last = (lines.filter(is_market(market) & F.col("customer_id").isNotNull())
-            .agg(F.to_date(F.max("invoice_ts")).alias("d")).collect()[0].d)
-    end = F.date_add(F.lit(last), 1)
-    row = lines.sparkSession.range(1).select(
-        F.add_months(end, -months).cast("string").alias("s"), end.cast("string").alias("e")
-    ).collect()[0]
-    return row.s, row.e
-
-
-def score_current_customers(lines: DataFrame, model, months: int = 3,
-                            max_iter: int = 300) -> DataFrame:
+def score_current_customers(lines: DataFrame, model: PipelineModel, months: int = 3) -> DataFrame:
     """Predicted value tier of today's customers, best tier first.
 
-    Features are built exactly as for training, over the latest ``months``
-    months; tiers are re-fitted on the current customers.  ``priority`` is 1
-    for the top predicted tier.
+    Features cover the latest ``months`` months.  ``model`` brings the tiers that it was trained
+    with.  ``priority`` is 1 for the top predicted tier.
     """
-    start, end = current_window(lines, months)
-    feats = rfm.segment_customers(rfm.rfm_features(lines, HOME_MARKET, start, end),
-                                  max_iter=max_iter)
-    table = segment_indicators(feats.withColumn("future_revenue", F.lit(None).cast("double")))
-    scored = predict(model, table, "predicted_cluster")
+    start, end = rfm.current_window(lines, months)
+    scored = predict(model, rfm.rfm_features(lines, HOME_MARKET, start, end), "predicted_cluster")
     return scored.select(
         "customer_id", "recency", "frequency", "revenue", "overall_score",
         F.lit(start).cast("date").alias("window_start"),
@@ -270,6 +255,7 @@ def score_current_customers(lines: DataFrame, model, months: int = 3,
         (F.lit(LTV_TIERS) - F.col("predicted_cluster")).alias("priority"),
     ).orderBy(F.col("predicted_cluster").desc(), F.col("revenue").desc(), "customer_id")
 
+
 LTV_BY_COHORT_SQL = f"""
 WITH c AS (
   SELECT customer_id,

@@ -13,19 +13,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (HIGH_VALUE, HOME_MARKET, LOW_VALUE, MID_VALUE,
-                                        gap_class, in_window, is_market, whole_days)
+                                        gap_class, in_window, is_market, line_revenue, whole_days)
 from tillroll.operators.encoding import one_hot
 from tillroll.operators.evaluation import accuracy, classification_report
-from tillroll.operators.models import HoldoutResult, holdout_fit
+from tillroll.operators.kmeans import Clustering
+from tillroll.operators.models import HoldoutResult, fit_classifier, holdout_fit, predict
 from tillroll.operators.split import train_test_split
 from tillroll.plans import rfm
+from tillroll.session import durable
 
 HISTORY = ("2011-03-01", "2011-09-01")
 HORIZON = ("2011-09-01", "2011-12-01")
+# History and horizon of the period before, to train a model that is tested on the ones above.
+TRAINING_WINDOWS = (("2010-12-01", "2011-06-01"), ("2011-06-01", "2011-09-01"))
 CLASS_CUTS = (20, 50)
 NOT_RETURNED_DAYS = 999
 TEST_SIZE = 0.2
@@ -123,13 +128,14 @@ def segment_indicators(segments: DataFrame) -> DataFrame:
 
 
 def next_purchase_dataset(features: DataFrame, cadence: DataFrame, classes: DataFrame,
-                          max_iter: int = 300) -> DataFrame:
+                          fits: dict[str, Clustering] | None = None) -> DataFrame:
     """RFM tiers fitted on every history customer, then cadence and the class label.
 
-    Tiers are fitted before customers with few purchase days are dropped by the
-    inner join with the cadence table.
+    Tiers are fitted, unless given, before customers with few purchase days are
+    dropped by the inner join with the cadence table.
     """
-    segments = segment_indicators(rfm.segment_customers(features, max_iter=max_iter))
+    fits = fits or rfm.fit_rfm_tiers(features)
+    segments = segment_indicators(rfm.assign_rfm_tiers(features, fits))
     return (segments.join(cadence, "customer_id").join(classes, "customer_id")
             .select(*FEATURE_COLUMNS, "next_purchase_days", "next_purchase_class"))
 
@@ -155,6 +161,57 @@ def baseline_report(cadence: DataFrame, classes: DataFrame) -> DataFrame:
     return classification_report(baseline_predictions(cadence, classes), "actual", "predicted")
 
 
+def score_current_customers(lines: DataFrame, model: PipelineModel, months: int = 6) -> DataFrame:
+    """When today's regular customers should buy again, by a fitted model.
+
+    Features cover the latest ``months`` months; regular customers bought on at least four days
+    of these.  ``model`` brings the tiers that it was trained with.
+    """
+    window = rfm.current_window(lines, months)
+    cadence = purchase_cadence(purchase_day_lags(lines, window))
+    table = history_features(lines, window).join(cadence, "customer_id")
+    return predict(model, table, "predicted_class").select(
+        "customer_id", "recency", "frequency", "revenue", "day_diff", "day_diff2", "day_diff3",
+        "day_diff_mean", "day_diff_std", "predicted_class")
+
+
+def customer_days(lines: DataFrame, market: str = HOME_MARKET) -> DataFrame:
+    """One row per customer and purchase day: first and last purchase, lines and net revenue.
+
+    Datasets for any window of whole days can be made from it without reading lines again.
+    """
+    return _home(lines, market).groupBy("customer_id", "country", F.to_date("invoice_ts")).agg(
+        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("lines"), F.sum(line_revenue()).alias("revenue"))
+
+
+def dataset_from_days(days: DataFrame, history: Sequence[str], horizon: Sequence[str]) -> DataFrame:
+    """The next-purchase dataset of any two windows, from :func:`customer_days`."""
+    customers = days.filter(in_window("last_ts", *history)).groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_purchase_ts"), F.sum("lines").alias("frequency"),
+        F.sum("revenue").alias("revenue"))
+    purchases = days.select("customer_id", "country", F.explode(F.array("first_ts", "last_ts"))
+                            .alias("invoice_ts"))
+    return next_purchase_dataset(rfm.with_recency(customers),
+                                 purchase_cadence(purchase_day_lags(purchases, history)),
+                                 next_purchase_class(next_purchase_days(purchases, history, horizon)))
+
+
+def backtest(lines: DataFrame, trained_on: Sequence[Sequence[str]] = TRAINING_WINDOWS,
+             tested_on: Sequence[Sequence[str]] = (HISTORY, HORIZON)) -> DataFrame:
+    """Train on an earlier period and predict a later one, beside the rule baseline.
+
+    Both arguments hold a history and a horizon.  Nothing after the tested history reaches a
+    prediction.  The customer number is no feature, since new customers follow.
+    """
+    days = durable(customer_days(lines))
+    features = [c for c in FEATURE_COLUMNS if c != "customer_id"]
+    model = fit_classifier(durable(dataset_from_days(days, *trained_on)), features, "next_purchase_class")
+    return predict(model, dataset_from_days(days, *tested_on), "predicted_class").select(
+        "customer_id", "next_purchase_class", gap_class("day_diff", CLASS_CUTS).alias("baseline_class"),
+        "predicted_class")
+
+
 # The same queries in SQL (DuckDB dialect) over ``invoice_lines``, used by the tests as oracles.
 _HOME = "country = 'United Kingdom' AND customer_id IS NOT NULL"
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +147,38 @@ def assign_rfm_tiers(features: DataFrame, fits: dict[str, Clustering],
         "segment", segment_label("overall_score", cuts))
 
 
+def tier_stage(fits: dict[str, Clustering], cuts: Sequence[int] = SEGMENT_CUTS) -> SQLTransformer:
+    """The fitted tiers as a pipeline stage, to be saved with the model that learned from them.
+
+    Adds the three tiers, the overall score and the segment indicators to a feature table, as
+    :func:`assign_rfm_tiers` and one-hot encoding do.
+    """
+    def tier(feature: str) -> str:
+        above = "".join(f" + IF({feature} > {float(b)!r}D, 1, 0)" for b in fits[feature].boundaries)
+        top = len(fits[feature].centres) - 1
+        place = f"0{above}" if TIER_ASCENDING[feature] else f"{top} - (0{above})"
+        return f"IF({feature} IS NULL, NULL, CAST({place} AS INT)) AS {feature}_cluster"
+
+    score = " + ".join(f"{f}_cluster" for f in RFM_FEATURES)
+    low, mid = cuts
+    return SQLTransformer(statement=f"""
+        SELECT *, IF(overall_score > {mid}, 1, 0) AS segment_high,
+               IF(overall_score <= {low}, 1, 0) AS segment_low,
+               IF(overall_score > {low} AND overall_score <= {mid}, 1, 0) AS segment_mid
+        FROM (SELECT *, {score} AS overall_score
+              FROM (SELECT *, {", ".join(map(tier, RFM_FEATURES))} FROM __THIS__))""")
+
+
+def current_window(lines: DataFrame, months: int, market: str = HOME_MARKET) -> tuple[str, str]:
+    """The last ``months`` calendar months up to the market's latest purchase day (as dates).
+
+    The second date is the day after that day and not part of the window.
+    """
+    end = F.date_add(F.to_date(F.max("invoice_ts")), 1)
+    return tuple(customer_lines(lines, market).agg(
+        F.add_months(end, -months).cast("string"), end.cast("string")).first())
+
+
 def segment_customers(features: DataFrame, k: int = TIERS_PER_FEATURE,
                       cuts: Sequence[int] = SEGMENT_CUTS, max_iter: int = 300) -> DataFrame:
     """Tiers, score and segment for a customer feature table."""
