@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.shingles import pieces_of
 from tillroll.sources.tables import table_path
 
 SPACE = "▁"  # how the vocabulary writes a space
@@ -140,9 +141,9 @@ def encode_documents(docs: DataFrame, model: str, id_column: str = "doc_id",
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(name)
-        for batch in batches:
-            ids = [own.encode(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "ids": ids, "decoded": map(own.decode, ids)})
+        for part in (part for batch in batches for part in pieces_of(batch)):
+            ids = [own.encode(t or "") for t in part["text"]]
+            yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": map(own.decode, ids)})
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")

@@ -5,7 +5,11 @@ replaced by others of the same form, using a keyed Feistel permutation over the
 form.  Equal values get equal pseudonyms everywhere, so documents stay linked, and different
 values stay different.  Values are checked before they are replaced: a card number must pass
 its check digit (its pseudonym passes too), a date must exist, an address must have four
-numbers up to 255.  All else in the text stays as it is.
+numbers up to 255.  Among digits that fail as a whole, such as a card number with its expiry date
+behind it, card numbers in their usual groups are still found.  All else in the text stays as it is.
+
+Whoever has the key can restore the values, so the library has none of its own.  Dates written with
+slashes count as month first where that is possible; the few others may share a pseudonym with these.
 
 A null text stays null and an empty text empty.  Rows are neither added nor dropped, and other
 columns are left alone, whatever their names.
@@ -13,6 +17,8 @@ columns are left alone, whatever their names.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +35,17 @@ PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}(?!\d)"
          r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)")
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
+DATE_FORMS = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
+DIGITS = r"(?<!\d)\d(?:[ -]?\d){12,}+"
+CARD_DIGITS = 19
+# A card number in its usual groups, looked for at every place of a longer run of digits.
+CARD = r"(?<!\d)(?=((?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)))"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET = r"(?<![A-Za-z0-9])(?=[a-fA-F]*+\d)[0-9a-fA-F]{18,64}+(?![A-Za-z0-9])"
 # Within a word nothing starts, and what starts with a digit or sign is tried only there.
 PERSONAL = (rf"(?<![A-Za-z0-9])(?:{EMAIL}|(?=[0-9+(])(?:{PHONE}|{SOCIAL_SECURITY}|{ADDRESS}|{DATE}"
-            rf"|{CARD})|{SECRET}|{ACCESS_KEY})")
+            rf"|{DIGITS})|{SECRET}|{ACCESS_KEY})")
 
 
 def _number(key: str, i: Column, text: Column, digits: int = 13) -> Column:
@@ -100,10 +110,21 @@ def _check_digit(payload: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit of the others."""
-    body = F.substr(value, F.lit(1), F.length(value) - 1)
-    moved = permute_text(body, key)
-    valid = F.right(value, F.lit(1)) == _check_digit(F.regexp_replace(body, r"\D", ""))
-    return F.when(valid, F.concat(moved, _check_digit(F.regexp_replace(moved, r"\D", ""))))
+    moved = permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
+    return F.concat(moved, _check_digit(F.regexp_replace(moved, r"\D", "")))
+
+
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, r"\D", "")
+    return F.when(F.length(digits) <= CARD_DIGITS, F.right(digits, F.lit(1)) == _check_digit(
+        F.substr(digits, F.lit(1), F.length(digits) - 1))).otherwise(False)
+
+
+def _cards(value: Column, key: str) -> Column:
+    """A run of digits with the card numbers in it replaced: the whole run, or parts of it."""
+    parts = F.filter(F.regexp_extract_all(value, F.lit(CARD), F.lit(1)), _is_card)
+    return F.when(_is_card(value), _card(value, key)).otherwise(
+        F.aggregate(parts, value, lambda text, part: F.replace(text, part, _card(part, key))))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -115,10 +136,17 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    moved = permute_number(day, *DAYS, key).cast("int")
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1),
-                  F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), "yyyy-MM-dd"))
+    """Another day in the same form, without leading zeros if one is missing in ``value``."""
+    first, short = F.lit(FIRST_DAY).cast("date"), value.rlike(r"(?<!\d)\d(?!\d)")
+
+    def moved(form: str) -> Column:
+        loose = form.replace("MM", "M").replace("dd", "d")
+        day = F.datediff(F.try_to_date(value, loose), first)
+        other = F.date_add(first, permute_number(day, *DAYS, key).cast("int"))
+        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.when(short, F.date_format(other, loose))
+                      .otherwise(F.date_format(other, form)))
+
+    return F.coalesce(*map(moved, DATE_FORMS))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -138,7 +166,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(whole(EMAIL), permute_text(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
-        .when(whole(CARD), _card(value, key))
+        .when(whole(DIGITS), _cards(value, key))
         .when(whole(PHONE), _phone(value, key))
         .otherwise(permute_text(value, key)), value)
 
@@ -146,7 +174,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Replace the personal data in ``text_column``; all other columns stay."""
     found = "found"
-    while found in docs.columns:
+    while found in map(str.lower, docs.columns):
         found += "_"
     text = F.col(f"`{text_column}`")
     values = F.transform(F.col(found), lambda v: pseudonym(v, key))
@@ -158,8 +186,12 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
             .drop(found))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str,
-                            key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The key in setting ``spark.tillroll.pseudonymKey``, or a new one that nobody keeps."""
+    return spark.conf.get("spark.tillroll.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return pseudonymise(docs, key)
+    return pseudonymise(docs, session_key(spark))
