@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data and their new length."""
-    return (pseudonyms.pseudonymise(docs, key="corpus")
+    return (pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
