@@ -13,8 +13,9 @@ are struck, which bounds the work for long texts.
 
 Candidates.  Registers are taken together in bands; texts that agree in a whole band meet in a
 group.  From each group goes the spanning tree that joins the most similar signatures, which has
-one link less than members but joins all that any links above a given likeness would join; the
-next best links of each member make up for errors of the signatures.
+one link less than members but joins all that any links above a given likeness would join.  Members
+that are alike beyond doubt hang on the first of them, so the trees of a group's bands share their
+links.
 Large groups are taken as pairs of blocks, whose trees together hold the tree of the whole.
 Links are then verified on the shingles themselves, and linked texts form classes.
 
@@ -48,9 +49,10 @@ SIMILAR = 0.8
 BANDS, ROWS = 24, 4  # a pair of overlap 0.8 misses every band in 3 of a million cases
 REGISTERS = BANDS * ROWS
 FLOOR = 0.62  # agreement of signatures below which a pair is hardly similar (over four deviations)
-NEXT = 4  # links of each member besides the tree's
+SURE = 0.86  # agreement from which one link is as good as another
 MARKS = 1 << 26  # bits of the bitmap that marks linked documents
-BLOCK = 512  # members of a group or family handled at once, or twice as many from two blocks
+GROUP_BLOCK = 2048  # members of a group handled at once, or twice as many from two blocks
+BLOCK = 512  # the same for families, whose members come with their shingles
 
 
 def bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
@@ -142,17 +144,13 @@ def likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def spanning_tree(signatures: np.ndarray) -> list[tuple[int, int]]:
-    """The tree that joins the most similar signatures, and each one's NEXT best links, above FLOOR."""
+    """The links above FLOOR of the tree that joins the most similar signatures."""
     n = len(signatures)
     best, parent = np.full(n, -1.0), np.zeros(n, int)
     open_, at, links = np.ones(n, bool), 0, []
     for _ in range(n - 1):
         open_[at] = False
-        like = (signatures == signatures[at]).mean(axis=1)
-        if n > 2:
-            like[at] = 0
-            near = np.argpartition(-like, min(NEXT, n - 1))[:NEXT]
-            links += [(at, int(i)) for i in near if like[i] >= FLOOR]
+        like = np.minimum((signatures == signatures[at]).mean(axis=1), SURE)
         closer = open_ & (like > best)
         best[closer], parent[closer] = like[closer], at
         at = int(np.where(open_, best, -2).argmax())
@@ -165,6 +163,7 @@ def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         a, b = [], []
         for members in batch["members"]:
+            members = sorted(members, key=lambda m: m["key"])
             keys = [m["key"] for m in members]
             own = np.frombuffer(b"".join(m["short"] for m in members), np.uint8)
             for i, j in spanning_tree(own.reshape(len(keys), REGISTERS)):
@@ -201,9 +200,9 @@ def join_classes(keys: list[bytes], roots: list[bytes], bags: list[bytes],
     return links
 
 
-def in_blocks(key: str, count: str) -> Column:
+def in_blocks(key: str, count: str, size: int) -> Column:
     """The pairs of blocks, among those of ``count`` members, that a member is in."""
-    blocks = F.ceil(F.col(count) / BLOCK).cast("int")
+    blocks = F.ceil(F.col(count) / size).cast("int")
     own = F.pmod(F.xxhash64(key), blocks).cast("int")
     return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
@@ -242,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     short = F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS - 1)), lambda i: F.hex(
         F.substr("signature", i * 4 + 1, F.lit(1)))), ""))
     groups = (bands.join(met, ["pos", "col"])
-              .select("key", "pos", "col", F.explode(in_blocks("key", "count")).alias("pair"))
+              .select("key", "pos", "col", F.explode(in_blocks("key", "count", GROUP_BLOCK)).alias("pair"))
               .join(texts.select("key", short.alias("short")), "key")
               .groupBy("pos", "col", "pair").agg(F.collect_list(F.struct("key", "short")).alias("members")))
     links = groups.mapInPandas(join_groups, "a binary, b binary")
@@ -283,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                               F.max("root").alias("high"))
                .where("count > 2 AND low < high").select("family", "count"))
     between = durable(families.join(several, "family")
-               .select("key", "root", "family", F.explode(in_blocks("key", "count")).alias("pair"))
+               .select("key", "root", "family", F.explode(in_blocks("key", "count", BLOCK)).alias("pair"))
                .join(held.select("key", "bag"), "key")
                .groupBy("family", "pair").applyInPandas(join_family, "a binary, b binary"))
     ends = held.select("key", node.alias("node"))
