@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck_rows
 from tillroll import jobs
 from tillroll.plans import feed as feed_plan
+from tillroll.sources.line_table import LineTable
 from tillroll.sources.tables import INVOICE_FEED, read_invoice_feed, read_invoice_lines
 
 US = re.compile(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})")
@@ -163,7 +164,7 @@ def test_upsert_and_restart_laws(spark, sf001):
         if k[0] in pending:
             assert got[k] == 1
     assert all(n == 1 for k, n in got.items() if k[0] in pending)
-    log = spark.table("tillroll.feed_loads")
+    log = LineTable(spark, sf001).log
     second = feed_plan.restart_interrupted_loads(restarted, log, read_invoice_feed(spark, sf001))
     assert _key_counts(second) == got
 
@@ -179,18 +180,35 @@ def test_append_feed_is_idempotent(spark, sf001, scratch):
     assert table.groupBy("file_name", "line_no").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_ingest_then_reconcile(spark, sf001):
-    lines = read_invoice_lines(spark, sf001)
-    jobs.ingest_invoice_feed(spark, sf001)
-    appended = spark.table("tillroll.invoice_lines_appended")
-    files = {r.file_name for r in appended.select("file_name").distinct().collect()}
-    assert files
-    merged = lines.unionByName(appended)
-    report = {r.file_name: r for r in
-              feed_plan.reconcile_loaded_files(spark.table("tillroll.feed_loads"), merged).collect()}
-    for f in files:
-        assert report[f].status in ("ok", "duplicated"), report[f]
-        assert report[f].logged_rows == report[f].distinct_lines
-    # loading the same feed again over the merged table appends nothing
-    again = feed_plan.insert_new_lines(merged, jobs.ingest_invoice_feed(spark, sf001))
-    assert again.count() == 0
+def test_loads_keep_each_others_work_and_touch_only_changed_dates(spark, sf001, tmp_path):
+    tables = str(tmp_path / "tables")  # the same tables under a name that no other test loads
+    os.symlink(sf001, tables)
+    target, before = LineTable(spark, tables), read_invoice_lines(spark, tables)
+    good, _ = brute_force(tables)
+
+    def places():
+        return {r[0]: r[1] for r in target.lines.select(
+            "delivery_date", F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct().collect()}
+
+    old = places()
+    jobs.ingest_invoice_feed(spark, tables)
+    loaded = _key_counts(target.lines)
+    assert loaded.keys() == _key_counts(before).keys() | good.keys()
+    now = places()
+    assert {d for d in old if now[d] == old[d]} >= {d for d in old if d < dt.date(2011, 11, 21)}
+    report = {r.file_name: r for r in feed_plan.reconcile_loaded_files(target.log, target.lines).collect()}
+    new = {f for f, _ in good.keys() - _key_counts(before).keys()}
+    assert new and all(report[f].logged_rows == report[f].distinct_lines for f in new)
+    entries = target.log.count()
+    jobs.ingest_invoice_feed(spark, tables)  # nothing new
+    assert places() == now and target.log.count() == entries and _key_counts(target.lines) == loaded
+
+    jobs.upsert_feed_into_lines(spark, tables)
+    jobs.restart_interrupted_loads(spark, tables)
+    both, entries, now = _key_counts(target.lines), target.log.count(), places()
+    assert all(both[k] == 1 for k in good) and both.keys() == loaded.keys()
+    assert {k: n for k, n in both.items() if k not in good} == {k: n for k, n in loaded.items() if k not in good}
+    assert feed_plan.pending_files(read_invoice_feed(spark, tables), target.log).count() == 0
+    jobs.upsert_feed_into_lines(spark, tables)
+    jobs.restart_interrupted_loads(spark, tables)
+    assert places() == now and target.log.count() == entries and _key_counts(target.lines) == both

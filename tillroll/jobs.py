@@ -24,6 +24,7 @@ from tillroll.session import durable
 from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
 from tillroll.sources.csv_feed import incomplete_headers, rejected_lines, typed_lines
 from tillroll.sources.export_files import read_export_files
+from tillroll.sources.line_table import LineTable
 from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profiles,
                                      read_feed_loads, read_invoice_feed, read_invoice_lines)
 
@@ -473,24 +474,21 @@ def _run_id() -> str:
 
 
 def ingest_invoice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the delivered files; publish quarantine, appended lines and the load log.
+    """Parse the delivered files and load the lines that the maintained table lacks.
 
-    Published tables: ``feed_quarantine`` (rejected lines with reasons),
-    ``invoice_lines_appended`` (parsed lines whose key the invoice-line table
-    lacked -- empty on a rerun) and ``feed_loads`` (the log plus one 'loaded'
-    attempt per file that received rows, with the file's parsed line count).
-    Returns every parsed line.
+    The table and its log (see ``tillroll.sources.line_table``) change only where lines are new:
+    running the job again adds neither lines nor log entries.  Rejected lines are published as
+    ``feed_quarantine``, with reasons.  Returns every parsed line.
     """
-    lines, loads, feed = _feed_inputs(spark, tables_dir)
-    parsed = durable(feed_plan.parse_feed(feed))
+    target = LineTable(spark, tables_dir)
+    parsed = durable(feed_plan.parse_feed(read_invoice_feed(spark, tables_dir)))
     typed = typed_lines(parsed).select(*INVOICE_LINE_COLUMNS)
     publish_table(spark, rejected_lines(parsed), "feed_quarantine")
-    appended = durable(feed_plan.insert_new_lines(
-        lines.join(typed.select("file_name").distinct(), "file_name", "left_semi"), typed))
-    publish_table(spark, appended, "invoice_lines_appended")
-    # One finished attempt per file that received rows, logging the file's full line count.
-    entries = feed_plan.load_log_entries(typed, loads, appended.select("file_name"), _run_id())
-    publish_table(spark, loads.unionByName(entries), "feed_loads")
+    held = target.lines.join(typed.select("file_name").distinct(), "file_name", "left_semi")
+    new = durable(feed_plan.insert_new_lines(held, typed))
+    entries = feed_plan.load_log_entries(typed, target.log, new.select("file_name"), _run_id())
+    target.replace(new, new.select(*feed_plan.KEY))
+    target.add_log_entries(entries)
     return typed
 
 
@@ -500,25 +498,33 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restart_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reload pending files whole; publish the table, the extended log and the quarantine."""
-    lines, loads, feed = _feed_inputs(spark, tables_dir)
-    pending = durable(feed_plan.pending_files(feed, loads))
-    pending_feed = feed.join(pending.select("file_name"), "file_name", "left_semi")
-    parsed = durable(feed_plan.parse_feed(pending_feed))
+    """Reload pending files whole, in place of their partial rows.
+
+    Brings the maintained table and its log up to date, where only delivery dates of pending files
+    are written, and publishes the quarantine.  Returns the given table as the restart leaves it.
+    """
+    target, feed = LineTable(spark, tables_dir), read_invoice_feed(spark, tables_dir)
+    pending = durable(feed_plan.pending_files(feed, target.log).select("file_name"))
+    parsed = durable(feed_plan.parse_feed(feed.join(pending, "file_name", "left_semi")))
     reloaded = typed_lines(parsed).select(*INVOICE_LINE_COLUMNS)
-    kept = lines.join(pending.select("file_name"), "file_name", "left_anti")
-    table = publish_table(spark, kept.select(*INVOICE_LINE_COLUMNS).unionByName(reloaded),
-                          "invoice_lines")
     publish_table(spark, rejected_lines(parsed), "feed_quarantine")
-    entries = feed_plan.load_log_entries(reloaded, loads, pending, _run_id())
-    publish_table(spark, loads.unionByName(entries), "feed_loads")
-    return table
+    entries = feed_plan.load_log_entries(reloaded, target.log, pending, _run_id())
+    target.replace(reloaded, pending)
+    target.add_log_entries(entries)
+    return feed_plan.restart_interrupted_loads(*_feed_inputs(spark, tables_dir))
 
 
 def upsert_feed_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the parsed feed into the invoice lines; publish ``invoice_lines``."""
+    """Merge the parsed feed into the invoice lines, by file and line.
+
+    In the maintained table only delivery dates are written in which a line is new, different or
+    there twice.  Returns the given table as the merge leaves it.
+    """
     lines, _, feed = _feed_inputs(spark, tables_dir)
-    return publish_table(spark, feed_plan.upsert_feed_into_lines(lines, feed), "invoice_lines")
+    target, parsed = LineTable(spark, tables_dir), durable(feed_plan.ingest_invoice_feed(feed))
+    changed = feed_plan.changed_lines(target.lines.select(*INVOICE_LINE_COLUMNS), parsed)
+    target.replace(changed, changed.select(*feed_plan.KEY))
+    return feed_plan.merge_lines(lines, parsed)
 
 
 def dedupe_double_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:

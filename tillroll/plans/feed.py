@@ -98,19 +98,33 @@ def _split_by_files(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, Data
             lines.join(names, "file_name", "left_anti"))
 
 
-def upsert_feed_into_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """Parsed feed lines replace every row of their key; other rows stay as they are.
+def changed_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Parsed lines that ``lines`` lacks, holds more than once or holds with other values."""
+    held = lines.join(parsed.select("file_name").distinct(), "file_name", "left_semi")
+    values = F.struct(*[c for c in INVOICE_LINE_COLUMNS if c not in KEY])
+    held = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(values).alias("_held"))
+    return (parsed.join(held, KEY, "left")
+            .filter(F.col("_n").isNull() | (F.col("_n") > 1) | ~F.col("_held").eqNullSafe(values))
+            .select(*INVOICE_LINE_COLUMNS))
+
+
+def merge_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Parsed lines replace every row of their key; other rows stay as they are.
 
-    Only rows of the feed's files are shuffled by line key; rows of other
+    Only rows of the parsed lines' files are shuffled by line key; rows of other
     files pass straight through.
     """
-    parsed = ingest_invoice_feed(feed)
     touched, untouched = _split_by_files(lines, parsed)
     kept = touched.join(parsed.select(*KEY), KEY, "left_anti")
     return (untouched.select(*INVOICE_LINE_COLUMNS)
             .unionByName(kept.select(*INVOICE_LINE_COLUMNS)).unionByName(parsed))
 
 
+def upsert_feed_into_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`merge_lines` with the lines of a feed that parse."""
+    return merge_lines(lines, durable(ingest_invoice_feed(feed)))
+
+
 def restart_interrupted_loads(lines: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame:
     """Reload every pending file whole, replacing its partial rows.
 
