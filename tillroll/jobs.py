@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.evaluation import accuracy, classification_report
 from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
-from tillroll.plans import ltv, monthly, next_purchase, products, profiles, rfm
+from tillroll.plans import forecast, ltv, monthly, next_purchase, products, profiles, rfm
 from tillroll.session import durable
 from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
 from tillroll.sources.csv_feed import incomplete_headers, rejected_lines, typed_lines
@@ -81,6 +81,17 @@ def monthly_report_from_exports(spark: SparkSession, exports_dir: str) -> DataFr
     return monthly.monthly_business_report(typed_lines(parsed))
 
 
+def forecast_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue expected for each day of the incomplete month, with the month before as a test.
+
+    Publishes ``daily_forecast_error``: the error over the tested month beside that of the plain mean.
+    """
+    lines = read_invoice_lines(spark, tables_dir)
+    found = durable(forecast.forecast_daily_revenue(lines))
+    publish_table(spark, forecast.forecast_error(found, lines), "daily_forecast_error")
+    return found
+
+
 def monthly_metrics_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, growth, active customers, units and line mean for every market and month."""
     return monthly.monthly_metrics_by_market(read_invoice_lines(spark, tables_dir))
