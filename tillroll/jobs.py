@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.evaluation import accuracy, classification_report
 from tillroll.operators.models import save_model
 from tillroll.plans import feed as feed_plan
-from tillroll.plans import forecast, ltv, monthly, next_purchase, products, profiles, rfm
+from tillroll.plans import (activity, forecast, ltv, monthly, next_purchase, products, profiles,
+                            recommendations, rfm)
 from tillroll.session import durable
 from tillroll.sources.sinks import DATABASE, output_base, publish_table, published
 from tillroll.sources.csv_feed import incomplete_headers, rejected_lines, typed_lines
@@ -28,6 +29,9 @@ from tillroll.sources.line_table import LineTable
 from tillroll.sources.tables import (INVOICE_LINE_COLUMNS, read_customer_profiles,
                                      read_feed_loads, read_invoice_feed, read_invoice_lines)
 
+# Period in which recommendations made before it are tested.
+RECOMMENDATION_TEST = ("2011-09-01", "2011-12-01")
+
 
 # ---------------------------------------------------------------- monthly metrics
 
@@ -117,6 +121,39 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.products_bought_together(read_invoice_lines(spark, tables_dir))
 
 
+def products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All products ranked by revenue over all markets, with the share the best ones make together."""
+    return products.products_by_revenue(read_invoice_lines(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each home-market customer to buy next, none of them bought before.
+
+    Publishes ``recommendation_test``: the share of recommendations made from the lines before
+    ``RECOMMENDATION_TEST`` that were bought within it, beside that of the most popular products.
+    """
+    lines = read_invoice_lines(spark, tables_dir)
+    publish_table(spark, recommendations.backtest_recommendations(lines, *RECOMMENDATION_TEST),
+                  "recommendation_test")
+    bought = durable(recommendations.customer_products(lines))
+    return recommendations.recommend_products(bought, recommendations.popular_products(bought))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-market customers active over the last 7 and 30 days, on every date.
+
+    Publishes ``daily_active_customers``, one small summary per day, and answers from it alone.
+    """
+    summaries = activity.daily_summaries(read_invoice_lines(spark, tables_dir))
+    return activity.rolling_active_customers(publish_table(spark, summaries, "daily_active_customers"))
+
+
+def add_late_lines(spark: SparkSession, late: DataFrame) -> DataFrame:
+    """Add late invoice lines to the published daily summaries; returns the new rolling counts."""
+    activity.daily_summaries(late).write.insertInto(f"{DATABASE}.daily_active_customers")
+    return activity.rolling_active_customers(published(spark, "daily_active_customers"))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers of each first-purchase-month cohort active in each later month (home market)."""
     return monthly.cohort_retention(read_invoice_lines(spark, tables_dir))

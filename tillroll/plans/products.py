@@ -1,4 +1,4 @@
-"""Products: which are bought together, and which come back."""
+"""Products: which earn most, which are bought together, and which come back."""
 
 from __future__ import annotations
 
@@ -6,12 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_cancellation, whole_days
+from tillroll.operators.ranking import running_totals
 from tillroll.session import durable
 
 # Pairs are reported from this many baskets in a hundred on.
 LEAST_PERCENT = 1
 
 
+def products_by_revenue(lines: DataFrame) -> DataFrame:
+    """All products from the best-selling down, with the revenue share of those up to each.
+
+    Revenue is summed as decimals, so that equal revenues tie whatever order lines come in.
+    Lines are first summed per product and description: a product that makes up much of the table
+    is a few rows by the time its descriptions are compared.
+    """
+    revenue = F.col("quantity").cast("decimal(15,0)") * F.col("unit_price").cast("decimal(16,6)")
+    named = (lines.filter(F.col("stock_code").rlike("^[0-9]")).groupBy("stock_code", "description")
+             .agg(F.count("*").alias("uses"), F.sum("quantity").alias("quantity"),
+                  F.sum(revenue).alias("revenue")))
+    by_use = F.when(F.col("description").isNotNull(), F.struct(-F.col("uses"), F.col("description")))
+    products = named.groupBy("stock_code").agg(
+        F.min(by_use)["description"].alias("description"), F.sum("quantity").alias("quantity"),
+        F.round(F.sum("revenue"), 3).alias("revenue"))
+    ranked = running_totals(products, [F.desc("revenue"), F.asc("stock_code")], "revenue_rank",
+                            {"so_far": "revenue"})
+    total = products.agg(F.sum("revenue").cast("double").alias("total"))
+    return ranked.join(F.broadcast(total)).select(
+        "stock_code", "description", "quantity", F.col("revenue").cast("double").alias("revenue"),
+        F.col("revenue_rank").cast("int").alias("revenue_rank"),
+        F.when(F.col("total") > 0, F.col("so_far").cast("double") / F.col("total")).alias("cumulative_share"),
+    ).orderBy("revenue_rank")
+
+
 def match_returns_to_purchases(lines: DataFrame) -> DataFrame:
     """Each returned line with the customer's last earlier purchase of that product.
 
@@ -65,6 +91,27 @@ def products_bought_together(lines: DataFrame, least_percent: int = LEAST_PERCEN
                         (both * total / (a * b)).alias("lift"))
 
 
+PRODUCTS_BY_REVENUE_SQL = """
+WITH named AS (
+  SELECT stock_code, description, count(*) AS uses, sum(quantity) AS quantity,
+         sum(quantity * CAST(unit_price AS DECIMAL(16, 3))) AS revenue
+  FROM invoice_lines WHERE regexp_matches(stock_code, '^[0-9]') GROUP BY 1, 2
+), best AS (
+  SELECT stock_code, description,
+         row_number() OVER (PARTITION BY stock_code ORDER BY uses DESC, description) AS n
+  FROM named WHERE description IS NOT NULL
+), products AS (
+  SELECT stock_code, CAST(sum(quantity) AS BIGINT) AS quantity, sum(revenue) AS revenue FROM named GROUP BY 1
+)
+SELECT stock_code, description, quantity, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(row_number() OVER best_first AS INTEGER) AS revenue_rank,
+       CASE WHEN sum(revenue) OVER () > 0
+            THEN CAST(sum(revenue) OVER best_first AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) END
+       AS cumulative_share
+FROM products LEFT JOIN (SELECT stock_code, description FROM best WHERE n = 1) USING (stock_code)
+WINDOW best_first AS (ORDER BY revenue DESC, stock_code)
+"""
+
 MATCH_RETURNS_TO_PURCHASES_SQL = """
 WITH returns AS (
   SELECT DISTINCT file_name, line_no, invoice_no, customer_id, stock_code, quantity, invoice_ts
