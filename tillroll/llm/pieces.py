@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -135,20 +135,24 @@ def ship(spark: SparkSession, model: str) -> str:
 
 
 def encode_documents(docs: DataFrame, model: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """Encode and decode each text: id, ids (little-endian 32-bit), decoded text."""
+                     text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Encode and decode each text: id, ids (little-endian 32-bit), decoded text.
+
+    The columns in ``keep`` are passed on.
+    """
     name = ship(docs.sparkSession, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(name)
         for part in (part for batch in batches for part in pieces_of(batch)):
             ids = [own.encode(t or "") for t in part["text"]]
-            yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": map(own.decode, ids)})
+            yield part.drop(columns="text").assign(ids=ids, decoded=[own.decode(i) for i in ids])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-            .mapInPandas(run, f"id {kind}, ids binary, decoded string")
-            .withColumnRenamed("id", id_column))
+    passed = {"id": id_column} | {f"kept_{i}": name for i, name in enumerate(keep)}
+    kinds = "".join(f"{new} {docs.schema[old].dataType.simpleString()}, " for new, old in passed.items())
+    return (docs.selectExpr(*[f"`{old}` AS {new}" for new, old in passed.items()], f"`{text_column}` AS text")
+            .mapInPandas(run, f"{kinds}ids binary, decoded string")
+            .withColumnsRenamed(passed))
 
 
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
