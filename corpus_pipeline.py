@@ -1,12 +1,15 @@
 """From raw documents to a training corpus: screen, deduplicate, pseudonymise, mix and encode.
 
-Each stage takes the documents that the one before it kept and has a table of its own, so a run
-that is interrupted has lost one stage at most.
+Each stage takes the documents that the one before it kept and has a table of its own, from which
+an interrupted run can go on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import mixing, near_duplicates, pieces, pseudonyms, toxicity
@@ -25,23 +28,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .select("doc.*"))
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add row_number, from each row's place in its Parquet file: the same whenever it is read."""
-    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
-    numbers = spark.createDataFrame(list(enumerate(files)), "file long, file_path string")
-    return (docs.select("*", "_metadata.file_path", "_metadata.row_index")
-            .join(F.broadcast(numbers), "file_path")
-            .select(*docs.columns, (F.shiftleft("file", 40) + F.col("row_index")).alias("row_number")))
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Each row (``doc``) with its row_number, from its place in its file: the same at each reading.
+
+    Numbers rise in the order in which the files were written.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "_metadata.file_path", "_metadata.row_index")
+    files = rows.select("file_path").distinct().select("file_path", F.row_number().over(
+        Window.orderBy(F.length("file_path"), "file_path")).alias("file"))
+    number = F.shiftleft(F.col("file").cast("long"), 40) + F.col("row_index")
+    return rows.join(files, "file_path").select("doc", number.alias("row_number"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the least id if any has one, of each class of near duplicates."""
-    rows = number_rows(spark, docs)
-    classes = near_duplicates.near_duplicates(rows, "row_number")
+    rows = number_rows(docs)
+    classes = near_duplicates.near_duplicates(rows.select("row_number", "doc.text"), "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
-    kept = (classes.join(rows.select("row_number", "doc_id"), "row_number")
+    kept = (classes.join(rows.select("row_number", "doc.doc_id"), "row_number")
             .groupBy("class_id").agg(first.alias("first")).select("first.row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_number", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +64,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of each document, as little-endian 32-bit integers, and the text they stand for."""
-    return pieces.encode_documents(docs, pieces.default_model())
+    """The ids of each document, as little-endian 32-bit integers, and the text they stand for.
+
+    Its position, which is different for each document, keeps the order of the mix.
+    """
+    rows = number_rows(docs).select("doc.doc_id", "doc.text", F.col("row_number").alias("position"))
+    return pieces.encode_documents(rows, pieces.default_model(), keep=["position"])
 
 
 STAGES = [
@@ -71,10 +81,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each is written and read again."""
+def is_there(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; each is written and read again.
+
+    A run that is given the ``folder`` of an interrupted one over the same documents goes on after
+    the last stage that was finished there.  What an unfinished stage left is not used.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    folder = run_dir(output_base(spark), "corpus")
+    folder = folder or run_dir(output_base(spark), "corpus")
     for name, stage in STAGES:
-        docs = spark.read.parquet(write_table(stage(spark, docs, sf_dir), f"{folder}/{name}"))
+        attempts = (f"{folder}/{name}-{n}" for n in count(1))
+        path = next(p for p in attempts if is_there(spark, f"{p}/_SUCCESS") or not is_there(spark, p))
+        if not is_there(spark, path):
+            write_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
