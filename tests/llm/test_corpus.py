@@ -153,6 +153,15 @@ def test_toxicity_is_learned_for_unseen_documents(spark):
     odd = spark.createDataFrame([(1000, None, 0), (1001, "", 0)], df.schema)
     got = toxicity.score(df.where(toxicity.held_out(F.col("doc_id"))).union(odd), scorer).collect()
     assert np.mean([(r["score"] >= 0.7) == bool(r["toxic"]) for r in got]) > 0.95
+    clean, toxic = scorer.scores(["lamp" * 50, "lamp" * 25 + "nitwit" + "lamp" * 25])
+    assert toxic > clean
+
+
+def test_long_words_are_read_whole():
+    word = "".join(chr(0x4E00 + i) for i in range(1000))
+    parts = toxicity.words_of(f"Short {word}")
+    assert parts[0] == "short" and max(map(len, parts)) <= 40
+    assert all(any(word[i:i + 20] in p for p in parts) for i in range(981))
 
 
 def test_licences_are_found_and_mentions_are_not(spark):

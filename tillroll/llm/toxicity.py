@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.tables import table_path
 
 WORD = re.compile(r"\w+")
+PART = 40  # characters of a long word that are read as one
 WINDOW, STEP = 24, 20  # words in a window, and from one window to the next
 HIDDEN = 6
 INPUTS = 4  # numbers by which a word enters
@@ -42,8 +43,16 @@ REMEMBERED = 200_000  # words of which a worker keeps the input
 BATCH = 4096  # windows scored at once
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; long ones, as in scripts without spaces, in overlapping parts."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= PART:
+        return words
+    return [w[i:i + PART] for w in words for i in range(0, max(1, len(w) - PART // 2), PART // 2)]
+
+
 def sequences(word: str) -> list[str]:
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     return [marked[i:i + CHARACTERS] for i in range(max(1, len(marked) - CHARACTERS + 1))]
 
 
@@ -189,7 +198,7 @@ class Scorer:
         if len(set(labels.tolist())) < 2:
             return self
         random = np.random.default_rng(3)
-        cut = [WORD.findall(t.lower()) for t in texts]
+        cut = [words_of(t) for t in texts]
         self.words = Frequencies((set(w) for w in cut), labels)
         self.parts = Frequencies(
             ({s for w in set(own) for s in sequences(w)} for own in cut), labels)
@@ -249,7 +258,7 @@ class Scorer:
             return np.zeros(len(texts))
         flat, lengths = [], []
         for text in texts:
-            words = WORD.findall((text or "").lower())
+            words = words_of(text or "")
             for w in set(words).difference(self.index):
                 i = self.index[w] = len(self.index) + 1
                 if i >= len(self.inputs):
