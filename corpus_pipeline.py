@@ -37,7 +37,8 @@ def number_rows(docs: DataFrame) -> DataFrame:
     files = rows.select("file_path").distinct().select("file_path", F.row_number().over(
         Window.orderBy(F.length("file_path"), "file_path")).alias("file"))
     number = F.shiftleft(F.col("file").cast("long"), 40) + F.col("row_index")
-    return rows.join(files, "file_path").select("doc", number.alias("row_number"))
+    # One short row per file, of which Spark's driver lists all anyway; so texts stay where they are.
+    return rows.join(F.broadcast(files), "file_path").select("doc", number.alias("row_number"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
