@@ -212,3 +212,13 @@ def test_loads_keep_each_others_work_and_touch_only_changed_dates(spark, sf001,
     jobs.upsert_feed_into_lines(spark, tables)
     jobs.restart_interrupted_loads(spark, tables)
     assert places() == now and target.log.count() == entries and _key_counts(target.lines) == both
+
+
+def test_lines_are_counted_without_an_entry_for_each(spark):
+    # Made-up lines: two files, in the first of which lines 3 to 9 are there twice.
+    rows = [("a", n) for n in (*range(1, 641), *range(3, 10))] + [("b", n) for n in range(1, 65)]
+    counts = feed_plan.line_counts(spark.createDataFrame(rows, "file_name string, line_no int")).collect()
+    assert len(counts) == 11 + 2
+    for name, total, distinct in (("a", 647, 640), ("b", 64, 64)):
+        assert sum(r["rows"] for r in counts if r.file_name == name) == total
+        assert sum(r.distinct_lines for r in counts if r.file_name == name) == distinct

@@ -156,6 +156,19 @@ def load_log_entries(parsed: DataFrame, loads: DataFrame, files: DataFrame,
                     F.lit(run_id).alias("run_id")))
 
 
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Rows and distinct lines of every 64 line numbers of each file: ``(file_name, rows, distinct_lines)``.
+
+    Each line number sets one bit of a 64-bit integer.  So tasks hold a number for many lines, not
+    an entry for each.
+    """
+    number = F.col("line_no")
+    bits = F.bit_or(F.expr("shiftleft(1L, line_no & 63)"))
+    return (lines.groupBy("file_name", F.shiftright(number, 6).alias("_numbers"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_count(bits), F.lit(1)).alias("distinct_lines"))
+            .drop("_numbers"))
+
+
 def dedupe_double_loaded_files(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); rows sharing a key are identical copies.
 
@@ -196,10 +209,8 @@ def reconcile_loaded_files(loads: DataFrame, lines: DataFrame) -> DataFrame:
     loaded = loads.filter(F.col("status") == LOADED).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("loaded_attempts"),
         F.max_by("rows_loaded", "attempt").alias("logged_rows"))
-    per_line = (lines.select("file_name", "line_no").join(loaded.select("file_name"), "file_name", "left_semi")
-                .groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies")))
-    per_file = per_line.groupBy("file_name").agg(
-        F.sum("_copies").alias("table_rows"), F.count(F.lit(1)).alias("distinct_lines"))
+    per_file = line_counts(lines).groupBy("file_name").agg(
+        F.sum("rows").alias("table_rows"), F.sum("distinct_lines").alias("distinct_lines"))
     joined = loaded.join(per_file, "file_name", "left").select(
         "file_name", "loaded_attempts", "logged_rows",
         F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
