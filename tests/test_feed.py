@@ -214,6 +214,10 @@ def test_loads_keep_each_others_work_and_touch_only_changed_dates(spark, sf001,
     assert places() == now and target.log.count() == entries and _key_counts(target.lines) == both
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_are_counted_without_an_entry_for_each(spark):
     # Made-up lines: two files, in the first of which lines 3 to 9 are there twice.
     rows = [("a", n) for n in (*range(1, 641), *range(3, 10))] + [("b", n) for n in range(1, 65)]
@@ -222,3 +226,12 @@ def test_lines_are_counted_without_an_entry_for_each(spark):
     for name, total, distinct in (("a", 647, 640), ("b", 64, 64)):
         assert sum(r["rows"] for r in counts if r.file_name == name) == total
         assert sum(r.distinct_lines for r in counts if r.file_name == name) == distinct
+
+
+def test_lines_of_other_files_are_not_shuffled(spark, sf0001):
+    lines = read_invoice_lines(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(feed_plan.dedupe_double_loaded_files(lines))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import durable
+from tillroll.session import durable, listed
 from tillroll.sources.csv_feed import (header_columns, parse_lines, parse_lines_by_header,
                                        rejected_lines, typed_lines)
 from tillroll.sources.sinks import append_to_table
@@ -87,13 +87,8 @@ def insert_new_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _split_by_files(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the listed files, and all other rows.
-
-    Both are joins on ``file_name`` with a per-file table; when that table is
-    small, adaptive execution broadcasts it and the bulk of ``lines`` is
-    neither shuffled nor rewritten.
-    """
-    names = files.select("file_name").distinct()
+    """Rows of the listed files, and all other rows; neither are shuffled."""
+    names = listed(files.select("file_name"))
     return (lines.join(names, "file_name", "left_semi"),
             lines.join(names, "file_name", "left_anti"))
 
@@ -172,12 +167,11 @@ def line_counts(lines: DataFrame) -> DataFrame:
 def dedupe_double_loaded_files(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); rows sharing a key are identical copies.
 
-    A key-only pass (two columns, combined map-side) finds the files holding
+    A first pass over the keys finds the files holding
     repeated keys; only those files' rows are shuffled to drop the copies.
     Repeated lines with different ``line_no`` are real lines and stay.
     """
-    repeated = (lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select("file_name").distinct())
+    repeated = line_counts(lines).filter(F.col("rows") > F.col("distinct_lines"))
     touched, untouched = _split_by_files(lines, repeated)
     return (untouched.select(*INVOICE_LINE_COLUMNS)
             .unionByName(touched.dropDuplicates(KEY).select(*INVOICE_LINE_COLUMNS)))
