@@ -233,5 +233,7 @@ def test_lines_of_other_files_are_not_shuffled(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert "SortMergeJoin" not in plan_of(feed_plan.dedupe_double_loaded_files(lines))
+        merged = feed_plan.upsert_feed_into_lines(lines, read_invoice_feed(spark, sf0001))
+        assert plan_of(merged).count("SortMergeJoin") == 1  # by line, within the files of the feed
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -3,8 +3,9 @@
 The unit of work is a file line, keyed by ``(file_name, line_no)``.  Only lines of
 files that arrived more than once are shuffled, on that key, which spreads
 evenly however large one file is; per-file facts (earliest arrival,
-last load attempt, rows present) are small aggregates keyed by file and
-joined back, sized at run time by adaptive execution.  Every load step is an
+last load attempt, rows present) are small aggregates keyed by file.  The names of
+the files that a step touches are found first and sent to all workers, so that lines of
+other files are not shuffled.  Every load step is an
 anti-join on the line key, so running it again inserts nothing.
 """
 
@@ -95,7 +96,7 @@ def _split_by_files(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, Data
 
 def changed_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Parsed lines that ``lines`` lacks, holds more than once or holds with other values."""
-    held = lines.join(parsed.select("file_name").distinct(), "file_name", "left_semi")
+    held = lines.join(listed(parsed.select("file_name")), "file_name", "left_semi")
     values = F.struct(*[c for c in INVOICE_LINE_COLUMNS if c not in KEY])
     held = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(values).alias("_held"))
     return (parsed.join(held, KEY, "left")
@@ -125,7 +126,7 @@ def restart_interrupted_loads(lines: DataFrame, loads: DataFrame, feed: DataFram
 
     Rows of files that are not pending stay untouched, repeats included.
     """
-    pending = pending_files(feed, loads).select("file_name")
+    pending = listed(pending_files(feed, loads).select("file_name"))
     kept = lines.join(pending, "file_name", "left_anti").select(*INVOICE_LINE_COLUMNS)
     reloaded = ingest_invoice_feed(feed.join(pending, "file_name", "left_semi"))
     return kept.unionByName(reloaded)
@@ -191,7 +192,7 @@ def feed_backlog(feed: DataFrame, loads: DataFrame, lines: DataFrame) -> DataFra
     pending = (facts.join(last, "file_name", "left")
                .filter(F.col("last_status").isNull() | (F.col("last_status") != LOADED))
                .withColumn("last_status", F.coalesce("last_status", F.lit("never"))))
-    present = (lines.select("file_name").join(pending.select("file_name"), "file_name", "left_semi")
+    present = (lines.select("file_name").join(listed(pending.select("file_name")), "file_name", "left_semi")
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_present")))
     return pending.join(present, "file_name", "left").select(
         "file_name", "first_received_at", "copies", "data_lines", "last_status",
@@ -235,7 +236,7 @@ def append_feed_to_table(spark: SparkSession, feed: DataFrame, target_path: str)
     fresh = durable(ingest_invoice_feed(feed))
     try:
         existing = spark.read.schema(INVOICE_LINES).parquet(target_path)
-        existing = existing.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
+        existing = existing.join(listed(fresh.select("file_name")), "file_name", "left_semi")
         new_rows = durable(insert_new_lines(existing, fresh))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
