@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import (fingerprints, licences, mixing, near_duplicates, neighbours, pieces,
-                          preferences, pseudonyms, token_counts, toxicity)
+from tillroll.llm import (components, fingerprints, licences, mixing, near_duplicates, neighbours,
+                          pieces, preferences, pseudonyms, token_counts, toxicity)
 
 # Null, empty, repeated, very long and unusual texts; "found" and "id" clash with inner names.
 TEXTS = [None, "", " ", "  a  b ", "naïve café 日本 \x00\n\t", "▁x ▁ y", "word " * 20_000, "x" * 9000,
@@ -123,6 +123,22 @@ def test_one_document_of_each_class_is_kept(spark, tmp_path):
         [(7, text), (None, "a b c"), (None, "d e f"), (8, "g h")], key=str)
 
 
+def test_components_shuffle_links_twice_a_pass(spark, monkeypatch):
+    plans = []
+
+    def durable(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(components, "durable", durable)
+    # A chain in mixed order, a star whose middle is not its least member, repeats and a loop.
+    links = [(i * 7 % 20, (i * 7 + 1) % 20) for i in range(19)] + [(50, i) for i in range(40, 60)] * 2
+    got = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = [(i, 0) for i in range(1, 20)] + [(i, 40) for i in range(41, 60)]
+    assert sorted((r["id"], r["root"]) for r in got) == want
+    assert max(plan.count("Exchange") for plan in plans) <= 2
+
+
 def test_neighbours_match_brute_force(spark):
     data = np.random.default_rng(2).normal(size=(300, 8))
     data[7] = data[8]  # a tie

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import durable
@@ -12,20 +12,20 @@ def components(links: DataFrame) -> DataFrame:
     """The least member (``root``) of the component of each linked ``id``.
 
     ``links`` has columns a and b.  Each pass hangs every node's neighbours onto the least of
-    them, first the larger neighbours, then the smaller, until only stars are left.
+    them, first the larger neighbours, then the smaller, until only stars are left.  Links are
+    shuffled once for either half of a pass, since many passes leave many files behind.
     """
-    links = durable(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-                    .distinct())
-    before = None
+    near = Window.partitionBy("a")
+    links = links.where("a <> b").select("a", "b")
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = (both.join(least, "a").where("b > a").selectExpr("b AS a", "m AS b")
-                  .where("a <> b").distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        links = durable(larger.join(least, "a").selectExpr("b AS a", "m AS b")
-                        .union(least).where("a <> b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == before:
+        both = (links.selectExpr("inline(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))")
+                .repartition("a").distinct())
+        larger = (both.withColumn("m", F.least("a", F.min("b").over(near))).where("b > a")
+                  .select(F.col("b").alias("a"), F.col("m").alias("b"), (F.col("m") < F.col("a")).alias("moved"))
+                  .repartition("a").groupBy("a", "b").agg(F.max("moved").alias("moved")))
+        # The least neighbour stands for the node itself, which hangs on it already.
+        links = durable(larger.withColumn("m", F.min("b").over(near)).select(
+            F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"),
+            F.col("m").alias("b"), (F.col("moved") | (F.col("b") > F.col("m"))).alias("moved")))
+        if links.where("moved").first() is None:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = now
