@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -155,6 +156,28 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_leaves_return_only_vectors_near_enough_to_count(spark, monkeypatch):
+    returned, plain = spark.sparkContext.accumulator(0), PandasCogroupedOps.applyInPandas
+
+    def counting(self, function, schema):
+        def counted(block, waiting):
+            found = function(block, waiting)
+            returned.add(len(found))
+            return found
+        return plain(self, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counting)
+    data = np.random.default_rng(4).normal(size=(20_000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)],
+                               "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id % 200 = 0"), k=10).collect()
+    scores = data[::200] @ data.T
+    scores[np.arange(100), np.arange(0, 20_000, 200)] = -np.inf
+    want = {(200 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(want & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(want)
+    assert returned.value <= 8 * len(want)
+
+
 def test_toxicity_is_learned_for_unseen_documents(spark):
     random = np.random.default_rng(3)
     words = ["lamp", "garden", "river", "paper", "window", "music", "bread", "stone"]

@@ -5,7 +5,12 @@ projected distance of two vectors, divided by their true squared distance, then
 chi-square distribution.  A kd-tree, whose splits come from a sample, cuts the projected space
 into leaves that hold every vector.  A query visits leaves from the nearest outwards and ranks
 their vectors by the true measure; it ends when a vector nearer than the best ones so far would,
-by the chi-square test, almost surely have been in a leaf already visited.
+by the chi-square test, almost surely have been in a leaf already visited.  From later leaves it
+takes only vectors at least as near as the last of its best ones, so what leaves return hardly
+grows with their number.
+
+Vectors that fill their space evenly in many dimensions leave little to skip: queries then visit
+most leaves, and the comparisons, though not the rows, are as many as queries times vectors.
 
 Largest inner product is turned into least distance by one more coordinate that gives all
 vectors the same length.
@@ -32,9 +37,9 @@ from tillroll.sources.tables import table_path
 PROJECTED = 8  # dimensions of the projection; even, for the closed form of the test
 SURE = 0.98  # chance that a nearer vector would have been seen
 SAMPLE = 20_000  # vectors from which the tree's splits are taken
-LEAF = 1024  # vectors in a leaf, as far as MAX_DEPTH allows
+LEAF = 1024  # vectors in a leaf at least; leaves grow with the root of the number of vectors
 MAX_DEPTH = 12  # bounds the leaves' boxes, which all workers get
-BLOCK = 4096  # vectors of a leaf that are handled together
+BLOCK = 1 << 21  # numbers in the vectors of a leaf that are handled together
 QUERIES = 20_000  # queries that one task takes for a block
 VISITS = (1, 8, 64, 1 << MAX_DEPTH)  # leaves visited at most by the end of each pass
 
@@ -112,7 +117,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     fraction = min(1.0, SAMPLE / max(total, 1))
     sample = (rows.sample(fraction, seed=7).limit(2 * SAMPLE)
               .mapInPandas(to_points, ", ".join(f"{n} double" for n in names)).toPandas())
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(total, 1) / LEAF))))
+    leaf_size = max(LEAF, 16 * math.sqrt(total))
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(total, 1) / leaf_size))))
     tree = Tree(sample.to_numpy(), depth)
 
     def to_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +134,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     boxes = placed.groupBy("leaf").agg(F.count("*").alias("n"), *[
         f(n).alias(f"{n}_{f.__name__}") for f in (F.min, F.max) for n in names]).toPandas()
     low, high = (boxes[[f"{n}_{f}" for n in names]].to_numpy() for f in ("min", "max"))
-    leaf_ids, parts = boxes["leaf"].to_numpy(), -(-boxes["n"].to_numpy() // BLOCK)
+    leaf_ids, parts = boxes["leaf"].to_numpy(), -(-boxes["n"].to_numpy() * (size or 0) // BLOCK)
     turns = asked.count() // QUERIES + 1  # groups of queries, each with a copy of a block
     part_count = dict(zip(leaf_ids.tolist(), parts.tolist()))
     split = F.create_map(*[F.lit(x) for leaf, n in part_count.items() if n > 1
@@ -157,27 +163,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
                     yield pd.DataFrame({
                         "query_id": chosen["id"].to_numpy(), "vector": chosen["vector"].to_numpy(),
                         "leaf": np.repeat(leaf_ids[leaf], again), "turn": chosen["turn"].to_numpy(),
+                        "worst": chosen["worst"].to_numpy(float),
                         "part": np.concatenate([np.arange(n) for n in again] or [again])})
         return choose
 
     def rank(block: pd.DataFrame, waiting: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        """The k nearest of a block for each query, without those behind its ``worst`` so far."""
+        query_ids, found, scored = [], [], []
         if len(block) and len(waiting):
             ids, data = block["id"].to_numpy(), np.stack(block["vector"].to_numpy())
-            for at in range(0, len(waiting), 512):
-                own = waiting.iloc[at:at + 512]
+            for at in range(0, len(waiting), 256):
+                own = waiting.iloc[at:at + 256]
                 scores = np.stack(own["vector"].to_numpy()) @ data.T
                 scores[own["query_id"].to_numpy()[:, None] == ids] = -np.inf
-                least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                worst = own["worst"].fillna(-np.inf).to_numpy(float)
+                least, new = worst.copy(), np.isinf(worst)
+                if new.any():
+                    nth = -min(k, len(ids))
+                    least[new] = np.partition(scores[new], nth, axis=1)[:, nth]
                 for q, query in enumerate(own.itertuples()):
                     # Sums in a fixed order, so that equal vectors get equal scores.
                     near = np.nonzero((scores[q] >= least[q] - 1e-9 * abs(least[q]) - 1e-12)
                                       & np.isfinite(scores[q]))[0]
                     exact = (data[near] * query.vector).sum(axis=1)
                     best = np.lexsort((ids[near], -exact))[:k]
-                    out.append(pd.DataFrame({"query_id": query.query_id, "id": ids[near[best]],
-                                             "score": exact[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                    best = best[exact[best] >= worst[q]]
+                    query_ids += [query.query_id] * len(best)
+                    found += ids[near[best]].tolist()
+                    scored += exact[best].tolist()
+        return pd.DataFrame({"query_id": query_ids, "id": found, "score": scored})
 
     asked = asked.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int"))
     result = f"query_id {kind}, id {kind}, score double"
@@ -190,7 +204,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
         reached = best.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
         chosen = (asked.join(reached, F.col("id") == F.col("query_id"), "left").drop("query_id")
                   .mapInPandas(visits(start, end), f"query_id {kind}, vector array<double>, "
-                               "leaf int, turn int, part int"))
+                               "leaf int, turn int, worst double, part int"))
         keys = ["leaf", "part", "turn"]
         found = (blocks.groupBy(*keys).cogroup(chosen.groupBy(*keys))
                  .applyInPandas(lambda block, waiting: rank(block, waiting), result))
